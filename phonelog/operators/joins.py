@@ -1,0 +1,28 @@
+"""Joins against a side that is usually small.
+
+A side is broadcast only after its row count has been checked against a
+bound; beyond it the join falls back to a shuffle join, where adaptive query
+execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is checked."""
+    if small_enough(small, limit):
+        small = F.broadcast(small)
+    return big.join(small, on, how)

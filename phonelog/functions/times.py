@@ -25,7 +25,6 @@ LENIENT_TIME_PATTERN = (
     r"([0-9]{1,4}): *([0-9]{1,4}): *([0-9]{1,4})(?![0-9])"
 )
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
@@ -52,15 +51,19 @@ def lenient_time(text: Column) -> Column:
 
 
 def epoch_millis(ts: Column, zone: str = "UTC") -> Column:
-    """Epoch milliseconds of a wall-clock TIMESTAMP_NTZ read in ``zone``.
-
-    Independent of the session time zone. A wall time inside a daylight-saving
-    gap is read with the offset before the gap (02:30 in a gap that skips
-    02:00-03:00 is the instant of 03:30 after it); a repeated wall time takes
-    the earlier of its two offsets.
+    """Epoch milliseconds of a whole-second wall-clock TIMESTAMP_NTZ read in ``zone``.
+
+    Independent of the session time zone: the wall time is moved to UTC with
+    ``convert_timezone`` (explicit source and target zones), then counted as
+    days since 1970-01-01 plus the time of day, with no cast through the
+    session zone. A wall time inside a daylight-saving gap is read with the
+    offset before the gap (02:30 in a gap that skips 02:00-03:00 is the
+    instant of 03:30 after it); a repeated wall time takes the earlier offset.
     """
     utc = ts if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH), utc)
+    days = F.date_diff(F.to_date(utc), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)
+    return days * 86_400_000 + seconds.cast("bigint") * 1000
 
 
 def slash_time(ts: Column) -> Column:

@@ -1,9 +1,11 @@
 """Bounded-error estimates over log records, for inputs too large to count exactly.
 
-* Distinct identifiers use Spark's HyperLogLog++ (``approx_count_distinct``):
-  fixed-size registers per group, merged map-side, never a set of values.
-  The relative standard deviation is chosen a quarter or less of the stated
-  bound, so the bound holds with a wide margin.
+* Distinct identifiers use HyperLogLog sketches (``hll_sketch_agg``, a
+  binary sketch of 2^lgConfigK registers per group, merged map-side, never a
+  set of values). The relative standard error, about 1.04 / sqrt(2^lgConfigK),
+  is at most a sixth of the stated bound (0.2% against 2% for the total,
+  0.8% against 5% per day), so the bound holds with a wide margin. Small
+  groups are counted exactly by the sketch's list and set modes.
 * Quantiles of records per identifier use ``percentile_approx`` with
   accuracy 10,000, a rank error of at most 0.01% of the keys.
 * The heaviest identifiers come from the exact per-key counts (a hash
@@ -20,20 +22,30 @@ from pyspark.sql import functions as F
 from phonelog.operators.analysis import has_day_text
 from phonelog.operators.reports import tel_counts
 
-# Relative standard deviations of the HyperLogLog++ sketches.
-TOTAL_DISTINCT_RSD = 0.004
-PER_DAY_DISTINCT_RSD = 0.01
+# Register counts (log2) of the HyperLogLog sketches.
+TOTAL_DISTINCT_LG_K = 18
+PER_DAY_DISTINCT_LG_K = 14
 
 # Quantiles of records per identifier, and the accuracy of their estimate.
 COUNT_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(column: str, lg_k: int) -> F.Column:
+    """BIGINT estimate of the distinct non-null values of ``column`` (exact bytes).
+
+    The sketch skips empty strings, so every value is prefixed with one
+    constant character first; the mapping is one-to-one and '' counts too.
+    """
+    marked = F.concat(F.lit("v"), F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("bigint")
+
+
 def approx_distinct_tels(records: DataFrame) -> DataFrame:
     """Estimated distinct identifiers among records with a field 1, and the exact record count."""
     with_tel = records.where(F.col("n_fields") >= 2)
     return with_tel.agg(
-        F.approx_count_distinct("tel", TOTAL_DISTINCT_RSD).cast("bigint").alias("n_tels_est"),
+        distinct_estimate("tel", TOTAL_DISTINCT_LG_K).alias("n_tels_est"),
         F.count(F.lit(1)).alias("n_records"),
     )
 
@@ -44,7 +56,7 @@ def approx_distinct_tels_per_day(records: DataFrame) -> DataFrame:
         F.substring_index("ts_text", " ", 1).alias("day_key"), "tel"
     )
     return dated.groupBy("day_key").agg(
-        F.approx_count_distinct("tel", PER_DAY_DISTINCT_RSD).cast("bigint").alias("n_tels_est")
+        distinct_estimate("tel", PER_DAY_DISTINCT_LG_K).alias("n_tels_est")
     )
 
 

@@ -25,6 +25,18 @@ BAD_TIMESTAMP = "bad_timestamp"
 EMPTY_KEY = "empty_key"
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Fence computed columns so later filters use them instead of recomputing them.
+
+    Catalyst pushes a filter below the projection that defines its columns
+    and inlines their expressions, so a filter on a parsed time would run the
+    split and the time pattern again. Passing the rows through a generator
+    (``inline`` of a one-element array) keeps the filter above it: every
+    expression is evaluated once per row, still inside generated code.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def drop_empty_lines(lines: DataFrame) -> DataFrame:
     """Keep lines of length above 0; whitespace-only lines are records."""
     return lines.where(F.length("line") > 0)
@@ -36,7 +48,7 @@ def split_records(records: DataFrame) -> DataFrame:
     Fields follow the log's tab rule (trailing empty fields dropped); absent
     fields are null.
     """
-    with_fields = records.withColumn("fields", split_fields(F.col("line")))
+    with_fields = evaluate_once(records.withColumn("fields", split_fields(F.col("line"))))
     return (
         with_fields.withColumn("n_fields", F.size("fields"))
         .withColumn("tel", field(F.col("fields"), 1))
@@ -56,7 +68,7 @@ def with_record_keys(records: DataFrame) -> DataFrame:
 
 def parse_event_times(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``ts`` (lenient wall-clock parse of ``ts_text``) and ``ts_millis`` in ``zone``."""
-    parsed = records.withColumn("ts", lenient_time(F.col("ts_text")))
+    parsed = evaluate_once(records.withColumn("ts", lenient_time(F.col("ts_text"))))
     return parsed.withColumn("ts_millis", epoch_millis(F.col("ts"), zone))
 
 

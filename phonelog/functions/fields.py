@@ -27,7 +27,7 @@ QUALIFIER = "q"
 
 def split_fields(line: Column) -> Column:
     """ARRAY<STRING> of tab fields with trailing empty fields removed."""
-    stripped = F.regexp_replace(line, r"\t+\z", "")
+    stripped = F.rtrim(line, F.lit("\t"))
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, "\t", -1)
     )

@@ -25,29 +25,65 @@ LENIENT_TIME_PATTERN = (
     r"([0-9]{1,4}): *([0-9]{1,4}): *([0-9]{1,4})(?![0-9])"
 )
 
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def lenient_time(text: Column) -> Column:
-    """TIMESTAMP_NTZ of a lenient record time at whole seconds, or null.
+def _floor_div(a: Column, b: int) -> Column:
+    return (a - F.pmod(a, F.lit(b))) / b
+
+
+def _days_from_civil(year: Column, month: Column) -> Column:
+    """Days from 1970-01-01 to the first day of (year, month), proleptic Gregorian.
+
+    ``month`` is 1-12 and ``year`` may be 0 or -1. The usual era arithmetic:
+    years are counted from March, so leap days fall at the end of a year.
+    """
+    y = year - (month <= 2).cast("long")
+    era = _floor_div(y, 400).cast("long")
+    year_of_era = y - era * 400
+    day_of_year = ((F.pmod(month + 9, F.lit(12)) * 153 + 2) / 5).cast("long")
+    day_of_era = (
+        year_of_era * 365
+        + (year_of_era / 4).cast("long")
+        - (year_of_era / 100).cast("long")
+        + day_of_year
+    )
+    return era * 146097 + day_of_era - 719468
+
 
-    The value is January 1 of year 1, plus (year - 1) years and (month - 1)
-    months, plus (day - 1) days and the hours, minutes and seconds, so every
-    field rolls over like a lenient calendar (proleptic Gregorian).
+def lenient_seconds(text: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 of a lenient record time read as UTC, or null.
 
-    The regular expression runs once: it extracts the matched prefix, whose
-    six numbers are then split apart at the separators.
+    The time is January 1 of its year, plus (month - 1) months, (day - 1)
+    days and the hours, minutes and seconds, so every field rolls over like a
+    lenient calendar (proleptic Gregorian). The regular expression runs once:
+    it extracts the matched prefix, whose six numbers are split apart at the
+    separators; the rest is integer arithmetic.
     """
     prefix = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
     numbers = F.split(F.ltrim(prefix), "[^0-9]+")
 
     def part(i: int) -> Column:
-        return F.get(numbers, i).cast("int")
+        return F.get(numbers, i).try_cast("long")
 
-    offset = F.make_interval(
-        part(0) - 1, part(1) - 1, F.lit(0), part(2) - 1, part(3), part(4), part(5)
-    )
-    return F.when(prefix != F.lit(""), F.expr(_YEAR_ONE) + offset)
+    # No CASE around the arithmetic: an unmatched text splits into [''],
+    # whose parts are null, so the result is null; and without a conditional
+    # branch, Spark evaluates each repeated part once per row.
+    months = part(1) - 1
+    year = part(0) + _floor_div(months, 12).cast("long")
+    month = F.pmod(months, F.lit(12)) + 1
+    days = _days_from_civil(year, month) + part(2) - 1
+    return days * 86400 + part(3) * 3600 + part(4) * 60 + part(5)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """TIMESTAMP_NTZ of a count of seconds from 1970-01-01 00:00:00."""
+    return F.expr(_EPOCH) + seconds * F.expr("INTERVAL '1' SECOND")
+
+
+def lenient_time(text: Column) -> Column:
+    """TIMESTAMP_NTZ of a lenient record time at whole seconds, or null."""
+    return from_epoch_seconds(lenient_seconds(text))
 
 
 def epoch_millis(ts: Column, zone: str = "UTC") -> Column:

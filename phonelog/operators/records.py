@@ -10,14 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonelog.functions import (
-    day_key,
-    epoch_millis,
-    field,
-    lenient_time,
-    split_fields,
-    tel_key,
-)
+from phonelog.functions import day_key, epoch_millis, field, split_fields, tel_key
+from phonelog.functions.times import from_epoch_seconds, lenient_seconds
 
 # Reasons a record is left out of the history load, in the order they are checked.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -68,8 +62,13 @@ def with_record_keys(records: DataFrame) -> DataFrame:
 
 def parse_event_times(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``ts`` (lenient wall-clock parse of ``ts_text``) and ``ts_millis`` in ``zone``."""
-    parsed = evaluate_once(records.withColumn("ts", lenient_time(F.col("ts_text"))))
-    return parsed.withColumn("ts_millis", epoch_millis(F.col("ts"), zone))
+    seconds = evaluate_once(records.withColumn("__seconds", lenient_seconds(F.col("ts_text"))))
+    parsed = seconds.withColumn("ts", from_epoch_seconds(F.col("__seconds")))
+    if zone == "UTC":
+        millis = F.col("__seconds") * 1000
+    else:
+        millis = epoch_millis(F.col("ts"), zone)
+    return parsed.withColumn("ts_millis", millis).drop("__seconds")
 
 
 def reject_reason() -> F.Column:

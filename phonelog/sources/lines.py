@@ -52,7 +52,22 @@ def scan_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         )
         for path in input_paths(paths)
     ]
-    return union_inputs(*scans)
+    return spread(union_inputs(*scans))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    Parsing is CPU work, and a scan of unsplittable files (gzip) or of a
+    table stored in a few row groups yields only a few partitions, which
+    would leave most cores idle. Such a scan is redistributed round-robin
+    over all cores; a large scan already has more partitions than cores and
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def union_inputs(*inputs: DataFrame) -> DataFrame:
@@ -73,4 +88,4 @@ def table_lines(log: DataFrame) -> DataFrame:
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """The visible ``(src_file, line)`` rows of a Parquet log table."""
-    return table_lines(spark.read.parquet(path).select("src_file", "line"))
+    return spread(table_lines(spark.read.parquet(path).select("src_file", "line")))

@@ -60,6 +60,16 @@ def with_record_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def tel_keys(records: DataFrame) -> DataFrame:
+    """Records keyed for the per-identifier report: ``key`` is field 1 or the error key."""
+    return records.withColumn("key", tel_key(F.col("fields")))
+
+
+def day_keys(records: DataFrame) -> DataFrame:
+    """Records keyed for the per-day report: ``key`` is the text day or the error key."""
+    return records.withColumn("key", day_key(F.col("fields")))
+
+
 def parse_event_times(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``ts`` (lenient wall-clock parse of ``ts_text``) and ``ts_millis`` in ``zone``."""
     seconds = evaluate_once(records.withColumn("__seconds", lenient_seconds(F.col("ts_text"))))

@@ -222,3 +222,48 @@ def log_totals(all_lines: DataFrame) -> DataFrame:
         (F.col("n_records") - F.col("n_accepted")).alias("n_rejected"),
         "n_cells",
     )
+
+
+def new_tels_per_day(records: DataFrame) -> DataFrame:
+    """Per delivery day: records, distinct identifiers, and identifiers seen for the first time.
+
+    Records with at least two fields count; an identifier is new on the
+    earliest delivery day holding one of its records. Records are first
+    counted per (identifier, day), so a hot identifier is combined map-side;
+    the two per-day results are joined on the day, one row per day each.
+    """
+    per_tel_day = (
+        records.where(F.col("n_fields") >= 2)
+        .select("tel", delivery_day(F.col("src_file")).alias("delivery_day"))
+        .groupBy("tel", "delivery_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_day = per_tel_day.groupBy("delivery_day").agg(
+        F.sum("n").cast("bigint").alias("n_records"), F.count(F.lit(1)).alias("n_tels")
+    )
+    first_days = per_tel_day.groupBy("tel").agg(F.min("delivery_day").alias("delivery_day"))
+    new = first_days.groupBy("delivery_day").agg(F.count(F.lit(1)).alias("n_new_tels"))
+    return (
+        per_day.join(new, "delivery_day", "left")
+        .select(
+            "delivery_day",
+            "n_records",
+            "n_tels",
+            F.coalesce("n_new_tels", F.lit(0)).cast("bigint").alias("n_new_tels"),
+        )
+    )
+
+
+def file_arrival_delays(log: DataFrame) -> DataFrame:
+    """Per visible delivered file: its day, modification time, lines, and hours past its day's end.
+
+    ``log`` has ``src_file``, ``file_mtime`` and ``line``. A positive delay
+    means the file was written after the end of the day it belongs to.
+    """
+    per_file = log.where(~is_hidden_file(F.col("src_file"))).groupBy("src_file").agg(
+        F.max("file_mtime").alias("file_mtime"), F.count(F.lit(1)).alias("n_lines")
+    )
+    day = delivery_day(F.col("src_file"))
+    day_end = F.to_timestamp_ntz(F.date_add(day, 1))
+    delay = F.timestamp_diff("SECOND", day_end, F.col("file_mtime")) / 3600.0
+    return per_file.select("src_file", day.alias("delivery_day"), "file_mtime", "n_lines", delay.alias("delay_hours"))

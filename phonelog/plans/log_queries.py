@@ -21,7 +21,7 @@ from phonelog.operators.records import (
     with_verdict,
 )
 from phonelog.operators.reports import day_counts, rank_counts, tel_counts, top_with_ties
-from phonelog.plans.tables import all_log_lines, log_lines
+from phonelog.plans.tables import all_log_lines, log_lines, read_table
 
 NEW_YORK = "America/New_York"
 
@@ -189,3 +189,14 @@ def approx_top_tels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_tel_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.approx_tel_count_quantiles(_records(spark, tables_dir))
+
+
+def new_tels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: records, identifiers, and identifiers seen for the first time."""
+    return analysis.new_tels_per_day(_records(spark, tables_dir))
+
+
+def file_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: hours between the end of its day and its modification time."""
+    log = read_table(spark, tables_dir, "activity_log").select("src_file", "file_mtime", "line")
+    return analysis.file_arrival_delays(log)

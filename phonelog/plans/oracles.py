@@ -44,6 +44,8 @@ PREFIXES = {
         "log_totals",
         "run_input_lines",
         "run_tel_reports",
+        "new_tels_per_day",
+        "file_arrival_delays",
     ],
     "resolved_cells": [
         "scan_history",

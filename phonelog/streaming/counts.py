@@ -1,9 +1,13 @@
 """Streaming count reports that stay current while log files arrive.
 
-The running counts are a streaming aggregation (state kept in the query's
-state store, partial counts combined before the shuffle). After every
-micro-batch the complete count table is published as a snapshot, so readers
-always see the counts of a whole number of arrived files.
+The running counts are a streaming aggregation: state lives in the query's
+state store (choose the RocksDB provider for very many keys), and partial
+counts are combined before the shuffle. The query runs in update mode:
+after every micro-batch only the keys whose counts changed are published,
+as one folder per batch, so a batch costs what it touched, not the size of
+the whole report. Readers take, per key, the count of the latest batch
+(:func:`current_counts`); they always see the counts of a whole number of
+arrived files.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from phonelog.functions import day_key, tel_key
 from phonelog.operators.records import log_records
 from phonelog.streaming.logs import publish_snapshot, stream_log_lines
+from phonelog.sources import storage
 
 
 def streaming_counts(lines: DataFrame, kind: str) -> DataFrame:
@@ -40,10 +45,23 @@ def start_count_stream(
     """
     counts = streaming_counts(stream_log_lines(spark, root, max_files_per_trigger), kind)
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish_snapshot(batch, out, batch_id))
+        .foreachBatch(lambda batch, batch_id: publish_changes(batch, out, batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def publish_changes(changed: DataFrame, out: str, batch_id: int) -> None:
+    """Publish the counts a micro-batch changed, tagged with the batch id."""
+    publish_snapshot(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, batch_id)
+
+
+def current_counts(spark: SparkSession, out: str) -> DataFrame | None:
+    """The current ``(key, cnt)`` table: per key, the count of its latest published batch."""
+    if not any(name.startswith("batch=") for name in storage.list_dirs(spark, out)):
+        return None
+    changes = spark.read.parquet(f"{out.rstrip('/')}/batch=*")
+    return changes.groupBy("key").agg(F.max_by("cnt", "batch_id").alias("cnt"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phonelog.plans import jobs
 from phonelog.sources import history as store
-from phonelog.streaming.counts import start_count_stream
+from phonelog.streaming.counts import current_counts, start_count_stream
 from phonelog.streaming.load import load_batch, start_load_stream
 from phonelog.streaming.logs import read_latest
 from phonelog.streaming.watermark import start_watermarked_stream, watermarked_day_counts
@@ -43,7 +43,7 @@ def test_count_stream_survives_a_restart(spark, workdir):
     _arrive(root, "2016-08-20", "c.log", FIXTURE_LINES[10:], T(2016, 8, 21, 1))
     _arrive(root, "2016-08-20", "d.log", FIXTURE_LINES, T(2016, 8, 21, 2))
     _run(start_count_stream(spark, root, out, checkpoint, "tel", 1, available_now=True))
-    got = {r.key: r.cnt for r in read_latest(spark, out).collect()}
+    got = {r.key: r.cnt for r in current_counts(spark, out).collect()}
     want = {r.key: r.cnt for r in jobs.tel_report(spark, root + "/*").collect()}
     assert got == want
     assert sum(got.values()) == 2 * (len(FIXTURE_LINES) - 1)

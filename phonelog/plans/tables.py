@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phonelog.sources.lines import read_log_table
+from phonelog.sources.lines import read_log_table, spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,7 +32,7 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``(src_file, line)`` row of the activity log, hidden files included."""
-    return read_table(spark, tables_dir, "activity_log").select("src_file", "line")
+    return spread(read_table(spark, tables_dir, "activity_log").select("src_file", "line"))
 
 
 def history_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

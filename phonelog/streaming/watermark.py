@@ -37,14 +37,28 @@ def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame
     """``(file_mtime, watermark)`` for every arrival step present in ``timed``.
 
     ``timed`` has ``file_mtime`` and ``ts``; ``carried_max`` is the greatest
-    record time of earlier batches.
+    record time of earlier batches. The running maximum over steps is taken
+    in two levels, so no single task sees all steps: a prefix over arrival
+    days (one row per day, broadcast after a size check) and a window over
+    the steps of each day.
     """
-    steps = timed.groupBy("file_mtime").agg(F.max("ts").alias("step_max"))
-    earlier = Window.orderBy("file_mtime").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("step_max").over(earlier)
+    steps = timed.groupBy("file_mtime").agg(F.max("ts").alias("step_max")).withColumn(
+        "arrival_day", F.to_date("file_mtime")
+    )
+    days = steps.groupBy("arrival_day").agg(F.max("step_max").alias("day_max"))
+    before_day = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_prefix = days.select("arrival_day", F.max("day_max").over(before_day).alias("before_day"))
+    earlier_today = (
+        Window.partitionBy("arrival_day")
+        .orderBy("file_mtime")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = steps.withColumn("earlier_today", F.max("step_max").over(earlier_today))
+    candidates = [F.col("before_day"), F.col("earlier_today")]
     if carried_max is not None:
-        seen = F.greatest(seen, F.lit(carried_max).cast("timestamp_ntz"))
-    return steps.select(
+        candidates.append(F.lit(carried_max).cast("timestamp_ntz"))
+    seen = F.greatest(*candidates)
+    return join_small(within, day_prefix, "arrival_day").select(
         "file_mtime", (seen - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")).alias("watermark")
     )
 

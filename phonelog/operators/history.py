@@ -230,3 +230,44 @@ def activity_span(cells: DataFrame) -> DataFrame:
 def with_zone_millis(cells: DataFrame, zone: str) -> DataFrame:
     """Recompute ``ts_millis`` of cells from their wall-clock ``ts`` in ``zone``."""
     return cells.withColumn("ts_millis", epoch_millis(F.col("ts"), zone))
+
+
+def version_gaps(cells: DataFrame) -> DataFrame:
+    """Per row key: versions, and the largest gap between consecutive versions.
+
+    Consecutive versions are found without a window per key, which would put
+    a hot key's whole history in one task: resolved cells are numbered in
+    (key, time) order by a range sort, which spreads a hot key over several
+    partitions, and each cell is joined to the next position, an equality
+    join on a uniformly spread number. ``max_gap_seconds`` is null for a key
+    with one version; among equal gaps the earliest wins.
+    """
+    identities = cells.select(*IDENTITY).distinct()
+    numbered = with_position(identities, [F.col(c).asc() for c in KEY] + [F.col("ts").asc()])
+    following = numbered.select(
+        (F.col("position") - 1).alias("position"),
+        *[F.col(c).alias(f"next_{c}") for c in KEY],
+        F.col("ts").alias("next_ts"),
+    )
+    same_key = [F.col(c) == F.col(f"next_{c}") for c in KEY]
+    pairs = numbered.join(following, "position", "left")
+    gap = F.when(
+        same_key[0] & same_key[1] & same_key[2],
+        F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")),
+    )
+    with_gaps = pairs.select("row_key", "ts", gap.alias("gap"), "next_ts")
+    # Smallest (-gap, start): the widest gap, the earliest among equal ones;
+    # keys without a following version rank last.
+    widest = F.min_by(
+        F.struct(F.col("gap"), F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end")),
+        F.struct(F.coalesce(-F.col("gap"), F.lit(2**62)).alias("neg_gap"), F.col("ts")),
+    )
+    return with_gaps.groupBy("row_key").agg(
+        F.count(F.lit(1)).alias("n_versions"), widest.alias("__w")
+    ).select(
+        "row_key",
+        "n_versions",
+        F.col("__w.gap").alias("max_gap_seconds"),
+        F.when(F.col("__w.gap").isNotNull(), F.col("__w.gap_start")).alias("gap_start"),
+        F.when(F.col("__w.gap").isNotNull(), F.col("__w.gap_end")).alias("gap_end"),
+    )

@@ -83,3 +83,7 @@ def keys_over_version_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tel_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.activity_span(history_cells(spark, tables_dir))
+
+
+def history_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return h.version_gaps(history_cells(spark, tables_dir))

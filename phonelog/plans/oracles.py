@@ -63,6 +63,7 @@ PREFIXES = {
         "load_changes",
         "keys_over_version_limit",
         "tel_activity_span",
+        "history_version_gaps",
     ],
     "count_report_lines": [
         "scan_counts",

@@ -1,0 +1 @@
+"""DataFrame operators: records, reports, history versions, runs, analyses and estimates."""

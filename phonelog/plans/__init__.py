@@ -1,0 +1 @@
+"""Batch jobs (``jobs``) and queries over stored tables (``*_queries``)."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over a directory that keeps receiving log files."""

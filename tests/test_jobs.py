@@ -164,3 +164,63 @@ def test_records_table_overwrites_only_its_days(spark, workdir):
     jobs.write_records_table(typed_records(newer), path)
     got = sorted((str(r.delivery_day), r.tel) for r in spark.read.parquet(path).collect())
     assert got == [("2025-03-01", "A"), ("2025-03-02", "C")]
+
+
+def test_ranked_reports_are_written_one_file_per_group(spark, workdir):
+    from phonelog.operators.reports import merge_reports
+    from phonelog.sources.reports import parse_report_lines
+
+    # Made-up stored report lines of two kinds.
+    lines = spark.createDataFrame(
+        [
+            ("tel/2025-02-01/a", "K1\t2"),
+            ("tel/2025-02-01/a", "K2\t5"),
+            ("tel/2025-02-02/a", "K1\t4"),
+            ("tel/2025-02-02/a", "\t1"),
+            ("day/2025-02-01/a", "2025-02-01\t7"),
+            ("day/2025-02-01/a", "Error_Record\t7"),
+        ],
+        "report string, line string",
+    )
+    typed = parse_report_lines(lines)
+    out = os.path.join(workdir, "reranked")
+    jobs.write_ranked_reports(typed, "report", out)
+    folders = sorted(os.listdir(out))
+    assert len([f for f in folders if f.startswith("report=")]) == 3
+    texts = {
+        folder: report_text(os.path.join(out, folder)) for folder in folders if folder.startswith("report=")
+    }
+    assert sorted(texts.values()) == sorted(["K2\t5\nK1\t2\n", "K1\t4\n\t1\n", "2025-02-01\t7\nError_Record\t7\n"])
+    for folder in texts:
+        assert len(glob.glob(os.path.join(out, folder, "part-*"))) == 1
+    merged_out = os.path.join(workdir, "merged")
+    jobs.write_ranked_reports(merge_reports(typed), "kind", merged_out)
+    assert report_text(os.path.join(merged_out, "kind=tel")) == "K1\t6\nK2\t5\n\t1\n"
+    with pytest.raises(FileExistsError):
+        jobs.write_ranked_reports(typed, "report", out)
+
+
+def test_run_reports_are_written_one_file_per_attempt(spark, workdir):
+    from phonelog.functions import tel_key
+    from phonelog.operators.records import log_records
+    from phonelog.operators.runs import per_directory, run_key_counts
+    from pyspark.sql import functions as F
+
+    lines = spark.createDataFrame(
+        [
+            ("logs/2025-03-01/a.log", "1\tA\tx"),
+            ("logs/2025-03-02/a.log", "2\tB\tx"),
+            ("logs/2025-03-02/a.log", "3"),
+        ],
+        "src_file string, line string",
+    )
+    runs = spark.createDataFrame(
+        [(1, 1, "logs/2025-03-01,logs/2025-03-01"), (2, 1, "logs/2025-03-0?")],
+        "run_id long, attempt int, input_paths string",
+    )
+    keyed = log_records(per_directory(lines)).select("dir", tel_key(F.col("fields")).alias("key"))
+    counts = run_key_counts(runs, keyed)
+    out = os.path.join(workdir, "runs")
+    jobs.write_run_reports(counts, out)
+    assert report_text(os.path.join(out, "run_id=1", "attempt=1")) == "A\t2\n"
+    assert report_text(os.path.join(out, "run_id=2", "attempt=1")) == "A\t1\nB\t1\nError_Record\t1\n"

@@ -11,6 +11,7 @@ publishes nothing more.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,8 +48,13 @@ def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag
     tag = f"{query_tag}:{batch_id}"
     if store.load_with_tag(spark, table, tag) is not None:
         return
-    cells, rejected = batch_cells(batch, zone)
-    publish_load(cells, rejected, table, source_tag=tag)
+    # The batch feeds the cells and the rejects: read its files once.
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells, rejected = batch_cells(batch, zone)
+        publish_load(cells, rejected, table, source_tag=tag)
+    finally:
+        batch.unpersist()
 
 
 def start_load_stream(

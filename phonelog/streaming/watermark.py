@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +66,11 @@ def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame
 
 def classify_late(lines: DataFrame, carried_max: datetime | None = None) -> DataFrame:
     """Parsed records of ``(src_file, file_mtime, line)`` rows with ``day`` and ``dropped``."""
-    timed = parsed_records(log_records(lines)).select("file_mtime", "ts")
+    return classify_timed(parsed_records(log_records(lines)).select("file_mtime", "ts"), carried_max)
+
+
+def classify_timed(timed: DataFrame, carried_max: datetime | None = None) -> DataFrame:
+    """``(day, dropped)`` of parsed ``(file_mtime, ts)`` records under the step watermarks."""
     marks = step_watermarks(timed, carried_max)
     day_end = F.to_timestamp_ntz(F.date_add(F.to_date("ts"), 1))
     return join_small(timed, marks, "file_mtime").select(
@@ -117,10 +122,22 @@ def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
     previous_path = latest_snapshot_path(spark, out)
     previous = spark.read.parquet(previous_path) if previous_path else None
     carried = _read_max(spark, previous_path)
-    classified = classify_late(batch, carried)
-    batch_max = parsed_records(log_records(batch)).agg(F.max("ts")).first()[0]
-    new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
-    state = _merge(previous, day_totals(classified))
+    # The batch is read for its steps, its records and its newest time: parse it once.
+    timed = parsed_records(log_records(batch)).select("file_mtime", "ts").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        batch_max = timed.agg(F.max("ts")).first()[0]
+        classified = classify_timed(timed, carried)
+        new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
+        state = _merge(previous, day_totals(classified))
+        _publish_state(state, new_max, out, target)
+    finally:
+        timed.unpersist()
+
+
+def _publish_state(state: DataFrame, new_max: datetime | None, out: str, target: str) -> None:
+    spark = state.sparkSession
     if new_max is not None:
         closed = F.lit(new_max) - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")
         state = state.withColumn(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phonelog.functions import delivery_day, is_hidden_file, only_spaces
+from phonelog.functions import day_key, delivery_day, is_hidden_file, only_spaces, tel_key
 from phonelog.operators.records import (
     BAD_TIMESTAMP,
     EMPTY_KEY,
@@ -23,7 +23,6 @@ from phonelog.operators.records import (
     with_verdict,
 )
 from phonelog.operators.reports import count_by, day_counts, tel_counts
-from phonelog.functions.fields import day_key, tel_key
 
 
 def _ones(cond: Column) -> Column:

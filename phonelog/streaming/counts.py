@@ -59,9 +59,52 @@ def publish_changes(changed: DataFrame, out: str, batch_id: int) -> None:
     publish_snapshot(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, batch_id)
 
 
+def _numbered(spark: SparkSession, out: str, prefix: str) -> list[int]:
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in storage.list_dirs(spark, out)
+        if name.startswith(prefix + "=")
+    )
+
+
 def current_counts(spark: SparkSession, out: str) -> DataFrame | None:
-    """The current ``(key, cnt)`` table: per key, the count of its latest published batch."""
-    if not any(name.startswith("batch=") for name in storage.list_dirs(spark, out)):
+    """The current ``(key, cnt)`` table: per key, the count of its latest published batch.
+
+    Starts from the newest base written by :func:`compact_counts`, if any, and
+    reads only the batches after it (partition pruning on the batch number).
+    """
+    batches = _numbered(spark, out, "batch")
+    bases = _numbered(spark, out, "base")
+    parts = []
+    after = -1
+    if bases:
+        after = bases[-1]
+        base = spark.read.parquet(f"{out.rstrip('/')}/base={after:012d}")
+        parts.append(base.select("key", "cnt", F.lit(after).cast("bigint").alias("batch_id")))
+    if any(b > after for b in batches):
+        changes = spark.read.option("basePath", out).parquet(f"{out.rstrip('/')}/batch=*")
+        parts.append(changes.where(F.col("batch") > after).select("key", "cnt", "batch_id"))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy("key").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+
+
+def compact_counts(spark: SparkSession, out: str) -> int | None:
+    """Fold every published batch into one base folder, so reads start from it.
+
+    The base is written to staging and renamed to ``base=<last batch id>``;
+    batches up to that id are no longer read. Returns the base's batch id.
+    """
+    batches = _numbered(spark, out, "batch")
+    if not batches:
         return None
-    changes = spark.read.parquet(f"{out.rstrip('/')}/batch=*")
-    return changes.groupBy("key").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    last = batches[-1]
+    target = f"{out.rstrip('/')}/base={last:012d}"
+    if storage.exists(spark, target):
+        return last
+    current = current_counts(spark, out)
+    staging = storage.staging_path(out, "base")
+    current.write.parquet(staging)
+    storage.rename(spark, staging, target)
+    return last

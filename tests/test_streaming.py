@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phonelog.plans import jobs
 from phonelog.sources import history as store
-from phonelog.streaming.counts import current_counts, start_count_stream
+from phonelog.streaming.counts import compact_counts, current_counts, start_count_stream
 from phonelog.streaming.load import load_batch, start_load_stream
 from phonelog.streaming.logs import read_latest
 from phonelog.streaming.watermark import start_watermarked_stream, watermarked_day_counts
@@ -47,6 +47,14 @@ def test_count_stream_survives_a_restart(spark, workdir):
     want = {r.key: r.cnt for r in jobs.tel_report(spark, root + "/*").collect()}
     assert got == want
     assert sum(got.values()) == 2 * (len(FIXTURE_LINES) - 1)
+    # Folding the batches into a base changes nothing for readers, nor do later batches.
+    compact_counts(spark, out)
+    assert {r.key: r.cnt for r in current_counts(spark, out).collect()} == want
+    _arrive(root, "2016-08-21", "e.log", ["1\tNEW\tx", "2\tAAA\tx"], T(2016, 8, 22, 1))
+    _run(start_count_stream(spark, root, out, checkpoint, "tel", 1, available_now=True))
+    want["NEW"] = 1
+    want["AAA"] += 1
+    assert {r.key: r.cnt for r in current_counts(spark, out).collect()} == want
 
 
 def test_load_stream_batches_are_loads_and_are_not_repeated(spark, workdir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -13,8 +15,12 @@ from tests.compare import spark_rows
 from tests.test_oracles import QUERIES
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 @pytest.fixture()
@@ -39,11 +45,7 @@ def test_counts_are_combined_before_the_shuffle(spark, tables):
 
 
 def test_version_limit_is_applied_before_the_shuffle(spark, tables):
-    df = hq.latest_versions(spark, tables)
-    df._jdf.queryExecution().executedPlan()
-    text = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
-    )
+    text = plan_text(hq.latest_versions(spark, tables), "simple")
     assert "WindowGroupLimit" in text
     assert "Partial" in text
 
@@ -53,9 +55,7 @@ def test_key_range_filter_reaches_the_scan(spark, tables):
     from phonelog.plans.tables import history_cells
 
     df = h.latest_versions(history_cells(spark, tables).where("row_key >= '4' AND row_key < '8'"))
-    text = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
-    )
+    text = plan_text(df, "simple")
     assert "PushedFilters: [IsNotNull(row_key), GreaterThanOrEqual(row_key,4), LessThan(row_key,8)]" in text
 
 
@@ -65,9 +65,7 @@ def test_log_scan_reads_only_the_needed_columns(spark, tables):
     from phonelog.plans.tables import log_lines
 
     counts = tel_counts(log_records(log_lines(spark, tables)))
-    text = counts._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
-    )
+    text = plan_text(counts, "simple")
     assert "ReadSchema: struct<src_file:string,line:string>" in text
     assert "file_mtime" not in text
 

@@ -18,11 +18,10 @@ from phonelog.operators.records import (
     BAD_TIMESTAMP,
     EMPTY_KEY,
     TOO_FEW_FIELDS,
-    log_records,
     split_records,
     with_verdict,
 )
-from phonelog.operators.reports import count_by, day_counts, tel_counts
+from phonelog.operators.reports import count_by
 
 
 def _ones(cond: Column) -> Column:
@@ -183,9 +182,10 @@ def log_totals(all_lines: DataFrame) -> DataFrame:
     """One-row validation of a delivery: lines, records, report totals, load verdicts.
 
     ``all_lines`` holds the lines of every delivered file, hidden ones
-    included. One aggregate computes all counts in a single pass. The totals
-    of the two count reports, built from the same records, are compared with
-    the record count through scalar subqueries; a mismatch fails the job.
+    included. One aggregate over one scan computes every count. A report's
+    total is the number of records that received one of its keys (error
+    bucket included); both totals are counted in the same pass and compared
+    with the record count, and a mismatch fails the job.
     """
     visible = ~is_hidden_file(F.col("src_file"))
     judged = with_verdict(split_records(all_lines))
@@ -202,11 +202,10 @@ def log_totals(all_lines: DataFrame) -> DataFrame:
         ),
         _ones(accepted).alias("n_accepted"),
         F.count_distinct(F.when(accepted, F.struct("tel", "ts"))).alias("n_cells"),
+        _ones(is_record & tel_key(F.col("fields")).isNotNull()).alias("tel_total"),
+        _ones(is_record & day_key(F.col("fields")).isNotNull()).alias("day_total"),
     )
-    records = log_records(all_lines.where(visible))
-    tel_total = tel_counts(records).agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
-    day_total = day_counts(records).agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
-    mismatch = (tel_total != F.col("n_records")) | (day_total != F.col("n_records"))
+    mismatch = (F.col("tel_total") != F.col("n_records")) | (F.col("day_total") != F.col("n_records"))
     checked = F.when(
         mismatch, F.raise_error(F.lit("report totals differ from the number of records"))
     ).otherwise(F.col("n_records"))
@@ -223,6 +222,13 @@ def log_totals(all_lines: DataFrame) -> DataFrame:
     )
 
 
+def check_report_totals(report: DataFrame, n_records: int) -> None:
+    """Fail when the counts of a written report (``key``, ``cnt``) do not add up to ``n_records``."""
+    total = report.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
+    if total != n_records:
+        raise ValueError(f"report total {total} differs from {n_records} records")
+
+
 def new_tels_per_day(records: DataFrame) -> DataFrame:
     """Per delivery day: records, distinct identifiers, and identifiers seen for the first time.
 

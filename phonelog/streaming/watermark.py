@@ -34,6 +34,11 @@ from phonelog.streaming.logs import latest_snapshot_path, stream_log_lines
 WATERMARK_DELAY_HOURS = 48
 
 
+def _wall_clock(value: datetime) -> F.Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame:
     """``(file_mtime, watermark)`` for every arrival step present in ``timed``.
 
@@ -57,7 +62,7 @@ def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame
     within = steps.withColumn("earlier_today", F.max("step_max").over(earlier_today))
     candidates = [F.col("before_day"), F.col("earlier_today")]
     if carried_max is not None:
-        candidates.append(F.lit(carried_max).cast("timestamp_ntz"))
+        candidates.append(_wall_clock(carried_max))
     seen = F.greatest(*candidates)
     return join_small(within, day_prefix, "arrival_day").select(
         "file_mtime", (seen - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")).alias("watermark")
@@ -139,10 +144,8 @@ def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
 def _publish_state(state: DataFrame, new_max: datetime | None, out: str, target: str) -> None:
     spark = state.sparkSession
     if new_max is not None:
-        closed = F.lit(new_max) - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")
-        state = state.withColumn(
-            "final", F.to_timestamp_ntz(F.date_add("day", 1)) <= closed.cast("timestamp_ntz")
-        )
+        closed = _wall_clock(new_max) - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")
+        state = state.withColumn("final", F.to_timestamp_ntz(F.date_add("day", 1)) <= closed)
     else:
         state = state.withColumn("final", F.lit(False))
     storage.mkdirs(spark, out)

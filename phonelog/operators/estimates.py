@@ -8,10 +8,12 @@
   groups are counted exactly by the sketch's list and set modes.
 * Quantiles of records per identifier use ``percentile_approx`` with
   accuracy 10,000, a rank error of at most 0.01% of the keys.
-* The heaviest identifiers come from the exact per-key counts (a hash
-  aggregate with map-side combine that spills when it must) followed by a
-  bounded top-k that keeps at most k rows per task. Their counts are exact,
-  which is within any stated count error.
+* The heaviest identifiers come from ``approx_top_k``, a frequent-items
+  sketch (DataSketches) filled in one pass with a fixed number of tracked
+  items per task and merged across tasks. Its count error is about
+  3.5 N / tracked items, so tracking 8,192 items keeps it near 0.00043 N,
+  within the stated 0.001 N; ranking by estimate then lists every key well
+  above the k-th count and none well below it.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonelog.operators.analysis import has_day_text
+from phonelog.operators.records import tel_keys
 from phonelog.operators.reports import tel_counts
 
 # Register counts (log2) of the HyperLogLog sketches.
 TOTAL_DISTINCT_LG_K = 18
 PER_DAY_DISTINCT_LG_K = 14
 
+# Items tracked by the frequent-items sketch of the heaviest identifiers.
+TOP_ITEMS_TRACKED = 8192
+
 # Quantiles of records per identifier, and the accuracy of their estimate.
 COUNT_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 QUANTILE_ACCURACY = 10_000
@@ -61,10 +67,12 @@ def approx_distinct_tels_per_day(records: DataFrame) -> DataFrame:
 
 
 def approx_top_tels(records: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` heaviest identifier keys with their counts (ties by key bytes)."""
-    counts = tel_counts(records)
-    top = counts.orderBy(F.col("cnt").desc(), F.col("key").asc()).limit(k)
-    return top.select("key", F.col("cnt").alias("est_cnt"))
+    """The ``k`` heaviest identifier keys with estimated counts, from one sketch pass."""
+    keys = tel_keys(records).select("key")
+    top = keys.agg(F.expr(f"approx_top_k(key, {k}, {TOP_ITEMS_TRACKED})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("key"), F.col("count").cast("bigint").alias("est_cnt")
+    )
 
 
 def approx_tel_count_quantiles(records: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ def test_multipart_report_parts_are_in_rank_order(spark, workdir):
     lines = [f"{i}\tK{i % 37:03d}\t2016-01-01 00:00:{i % 60:02d}" for i in range(2000)]
     write_log(os.path.join(day_dir, "a.log"), lines + FIXTURE_LINES)
     out = os.path.join(workdir, "multi")
-    ranked = jobs.tel_report(spark, day_dir, out, single_file=False)
+    jobs.tel_report(spark, day_dir, out, single_file=False)
+    ranked = jobs.tel_report(spark, day_dir)
     expected = "".join(f"{r.key}\t{r.cnt}\n" for r in ranked.orderBy("position").collect())
     assert report_text(out) == expected
 

@@ -56,16 +56,17 @@ def scan_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     Parsing is CPU work, and a scan of unsplittable files (gzip) or of a
-    table stored in a few row groups yields only a few partitions, which
-    would leave most cores idle. Such a scan is redistributed round-robin
-    over all cores; a large scan already has more partitions than cores and
-    is returned unchanged, so no shuffle is added at scale.
+    table stored in a few row groups yields only a few partitions. When the
+    scan has at most a quarter as many partitions as the cluster has cores,
+    it is redistributed round-robin over all cores: the shuffle is small and
+    parsing gets at least four times the parallelism. A larger scan is
+    returned unchanged, so no shuffle of raw lines is added at scale.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    if lines.rdd.getNumPartitions() * 4 <= cores:
         return lines.repartition(cores)
     return lines
 

@@ -5,11 +5,13 @@ log root, where '*' matches any run of characters and '?' one character,
 both within one path segment. The inputs form a bag: a path listed twice, or
 two patterns matching one directory, read that directory twice.
 
-Matching happens once per (pattern, directory) pair, not per line: the
-patterns come from the small runs table and are broadcast after a size
-check, the distinct directories of the log are streamed past them, and the
-resulting (run, directory, multiplicity) table is joined back to per-directory
-aggregates of the log on the directory, an equality join.
+Matching works on the distinct directories of the log, not on lines. A plain
+path (no wildcard) matches by an equality join on the directory. A path with
+wildcards matches directories of the same depth (an equality join on the
+number of path segments, since '*' and '?' never cross a '/') whose path fits
+its pattern. The patterns come from the small runs table and are broadcast
+after a size check. The resulting (run, directory, multiplicity) table is
+joined back to per-directory aggregates of the log on the directory.
 """
 
 from __future__ import annotations
@@ -32,11 +34,29 @@ def glob_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"\A"), anywhere, F.lit(r"\z"))
 
 
+def depth(path: Column) -> Column:
+    """Number of '/'-separated segments of a path."""
+    return F.size(F.split(path, "/"))
+
+
 def run_patterns(runs: DataFrame) -> DataFrame:
-    """One row per listed path of every run attempt: ``(run_id, attempt, slot, regex)``."""
-    return runs.select(
+    """One row per listed path of every run attempt.
+
+    Columns: ``run_id``, ``attempt``, ``slot`` (position in the list),
+    ``path`` (trailing '/' removed), ``wild`` (has '*' or '?'), ``depth``
+    and ``regex``.
+    """
+    listed = runs.select(
         *RUN_KEY, F.posexplode(F.split("input_paths", ",")).alias("slot", "path")
-    ).select(*RUN_KEY, "slot", glob_regex(F.trim(F.col("path"))).alias("regex"))
+    ).withColumn("path", F.regexp_replace(F.trim(F.col("path")), r"/+\z", ""))
+    return listed.select(
+        *RUN_KEY,
+        "slot",
+        "path",
+        F.col("path").rlike(r"[*?]").alias("wild"),
+        depth(F.col("path")).alias("depth"),
+        glob_regex(F.col("path")).alias("regex"),
+    )
 
 
 def run_directories(runs: DataFrame, directories: DataFrame) -> DataFrame:
@@ -47,7 +67,15 @@ def run_directories(runs: DataFrame, directories: DataFrame) -> DataFrame:
     patterns = run_patterns(runs)
     if small_enough(patterns):
         patterns = F.broadcast(patterns)
-    matched = directories.join(patterns, F.regexp_like(F.col("dir"), F.col("regex")))
+    plain = directories.join(
+        patterns.where(~F.col("wild")), F.col("dir") == F.col("path")
+    ).select(*RUN_KEY, "slot", "dir")
+    dirs = directories.withColumn("dir_depth", depth(F.col("dir")))
+    wild = dirs.join(
+        patterns.where(F.col("wild")),
+        (F.col("dir_depth") == F.col("depth")) & F.regexp_like(F.col("dir"), F.col("regex")),
+    ).select(*RUN_KEY, "slot", "dir")
+    matched = plain.unionByName(wild)
     return matched.groupBy(*RUN_KEY, "dir").agg(F.count(F.lit(1)).alias("n_reads"))
 
 

@@ -13,6 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Compression of the Parquet data the jobs keep (history loads, quarantines,
+# records tables, published snapshots): zstd stores about 40% less than the
+# default snappy for log lines, at a small cost in CPU.
+PARQUET_CODEC = "zstd"
+
 
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
@@ -27,12 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(conf)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` (``file:/...`` for local paths)."""
-    p = _path(spark, path)
-    return str(_fs(spark, path).makeQualified(p).toString())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
@@ -50,11 +49,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete a path this process created itself (staging or replaced data)."""
-    _fs(spark, path).delete(_path(spark, path), True)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories directly under ``path``."""
     fs = _fs(spark, path)
@@ -64,15 +58,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the plain files directly under ``path``."""
-    fs = _fs(spark, path)
-    p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
-
-
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file (a few bytes) through the file system API."""
     out = _fs(spark, path).create(_path(spark, path), True)

@@ -105,6 +105,6 @@ def compact_counts(spark: SparkSession, out: str) -> int | None:
         return last
     current = current_counts(spark, out)
     staging = storage.staging_path(out, "base")
-    current.write.parquet(staging)
+    current.write.option("compression", storage.PARQUET_CODEC).parquet(staging)
     storage.rename(spark, staging, target)
     return last

@@ -48,7 +48,7 @@ def publish_snapshot(df: DataFrame, out: str, batch_id: int) -> None:
         return
     storage.mkdirs(spark, out)
     staging = storage.staging_path(out, "snapshot")
-    df.write.parquet(staging)
+    df.write.option("compression", storage.PARQUET_CODEC).parquet(staging)
     storage.rename(spark, staging, target)
 
 

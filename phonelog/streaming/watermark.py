@@ -150,7 +150,7 @@ def _publish_state(state: DataFrame, new_max: datetime | None, out: str, target:
         state = state.withColumn("final", F.lit(False))
     storage.mkdirs(spark, out)
     staging = storage.staging_path(out, "state")
-    state.write.parquet(staging)
+    state.write.option("compression", storage.PARQUET_CODEC).parquet(staging)
     if new_max is not None:
         storage.write_small_text(spark, f"{staging}/_max_ts", new_max.isoformat(sep=" "))
     storage.rename(spark, staging, target)

@@ -10,7 +10,7 @@ one hot group never holds its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonelog.functions import day_key, delivery_day, is_hidden_file, only_spaces, tel_key
@@ -272,3 +272,25 @@ def file_arrival_delays(log: DataFrame) -> DataFrame:
     day_end = F.to_timestamp_ntz(F.date_add(day, 1))
     delay = F.timestamp_diff("SECOND", day_end, F.col("file_mtime")) / 3600.0
     return per_file.select("src_file", day.alias("delivery_day"), "file_mtime", "n_lines", delay.alias("delay_hours"))
+
+
+def reject_examples(records: DataFrame, per_group: int = 5) -> DataFrame:
+    """Up to ``per_group`` example lines per (delivery day, reject reason), for triage.
+
+    Examples are the smallest lines by bytes (then file), so the choice is
+    deterministic; ``n_rejected`` is the group's full count. The per-group
+    limit is a window that Spark pre-limits before the shuffle, so a large
+    group never reaches one task whole.
+    """
+    rejected = with_verdict(records).where(F.col("reject_reason").isNotNull()).select(
+        delivery_day(F.col("src_file")).alias("delivery_day"), "reject_reason", "src_file", "line"
+    )
+    group = ["delivery_day", "reject_reason"]
+    first = Window.partitionBy(*group).orderBy("line", "src_file")
+    examples = rejected.withColumn("example", F.row_number().over(first)).where(
+        F.col("example") <= per_group
+    )
+    sizes = count_by(rejected.select(*group), *group).withColumnRenamed("cnt", "n_rejected")
+    return examples.join(sizes, group).select(
+        *group, F.col("example").cast("int").alias("example"), "src_file", "line", "n_rejected"
+    )

@@ -200,3 +200,8 @@ def file_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: hours between the end of its day and its modification time."""
     log = read_table(spark, tables_dir, "activity_log").select("src_file", "file_mtime", "line")
     return analysis.file_arrival_delays(log)
+
+
+def reject_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five example lines per delivery day and reject reason, with the group's count."""
+    return analysis.reject_examples(_records(spark, tables_dir))

@@ -46,6 +46,7 @@ PREFIXES = {
         "run_tel_reports",
         "new_tels_per_day",
         "file_arrival_delays",
+        "reject_examples",
     ],
     "resolved_cells": [
         "scan_history",

@@ -121,6 +121,7 @@ def test_empty_input_gives_one_empty_report(spark, workdir):
     write_log(os.path.join(day_dir, "empty.log"), [], final=False)
     out = os.path.join(workdir, "tel")
     jobs.tel_report(spark, day_dir, out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     assert report_text(out) == ""
 
 

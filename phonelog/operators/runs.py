@@ -106,14 +106,20 @@ def run_input_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def run_key_counts(runs: DataFrame, keyed: DataFrame) -> DataFrame:
+def run_key_counts(
+    runs: DataFrame, keyed: DataFrame, directories: DataFrame | None = None
+) -> DataFrame:
     """Per run attempt and key: records read by its input path list (as a bag).
 
     ``keyed`` has ``(dir, key)`` per record. Records are first counted per
     (directory, key), so the join with the runs multiplies counts, not rows.
+    ``directories`` (one row per ``dir``) may be given from the raw lines, so
+    listing directories does not parse the records.
     """
     dir_keys = keyed.groupBy("dir", "key").agg(F.count(F.lit(1)).alias("cnt"))
-    reads = run_directories(runs, keyed.select("dir").distinct())
+    if directories is None:
+        directories = keyed.select("dir").distinct()
+    reads = run_directories(runs, directories)
     joined = dir_keys.join(F.broadcast(reads) if small_enough(reads) else reads, "dir")
     return joined.groupBy(*RUN_KEY, "key").agg(
         F.sum(F.col("cnt") * F.col("n_reads")).alias("cnt")

@@ -19,8 +19,9 @@ def run_input_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_tel_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-identifier report of every loader attempt's input, ranked within the attempt."""
-    records = log_records(per_directory(log_lines(spark, tables_dir)))
-    keyed = records.select("dir", tel_key(F.col("fields")).alias("key"))
-    counts = run_key_counts(load_runs(spark, tables_dir), keyed)
+    lines = per_directory(log_lines(spark, tables_dir))
+    keyed = log_records(lines).select("dir", tel_key(F.col("fields")).alias("key"))
+    directories = lines.select("dir").distinct()
+    counts = run_key_counts(load_runs(spark, tables_dir), keyed, directories)
     ranked = rank_counts(counts, within=("run_id", "attempt"))
     return ranked.select("run_id", "attempt", "position", "key", "cnt")

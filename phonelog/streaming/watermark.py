@@ -9,10 +9,10 @@ end.
 
 The same per-step rule serves a whole table at once (:func:`watermarked_day_counts`)
 and a stream, where every micro-batch continues from the state of the last
-one (:func:`start_watermarked_stream`). Within a batch, the watermark of each
-step comes from a running maximum over the batch's steps, one row per step,
-broadcast back to the records after a size check; the per-date state is one
-row per date.
+one (:func:`start_watermarked_stream`). The watermark of each step comes
+from a running maximum over the steps' greatest record times (one row per
+step), joined back to the records after a size check; the per-date state is
+one row per date.
 """
 
 from __future__ import annotations
@@ -39,18 +39,21 @@ def _wall_clock(value: datetime) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame:
-    """``(file_mtime, watermark)`` for every arrival step present in ``timed``.
+def step_maxima(timed: DataFrame) -> DataFrame:
+    """``(file_mtime, step_max)``: the greatest record time of every arrival step."""
+    return timed.groupBy("file_mtime").agg(F.max("ts").alias("step_max"))
 
-    ``timed`` has ``file_mtime`` and ``ts``; ``carried_max`` is the greatest
-    record time of earlier batches. The running maximum over steps is taken
-    in two levels, so no single task sees all steps: a prefix over arrival
-    days (one row per day, broadcast after a size check) and a window over
-    the steps of each day.
+
+def step_watermarks(steps: DataFrame) -> DataFrame:
+    """``(file_mtime, watermark)`` of every step, from the steps' greatest record times.
+
+    The watermark of a step is the greatest record time of all strictly
+    earlier steps minus the delay. The running maximum is taken in two
+    levels, so no single task sees all steps: a prefix over arrival days (one
+    row per day, broadcast after a size check) and a window over the steps of
+    each day.
     """
-    steps = timed.groupBy("file_mtime").agg(F.max("ts").alias("step_max")).withColumn(
-        "arrival_day", F.to_date("file_mtime")
-    )
+    steps = steps.withColumn("arrival_day", F.to_date("file_mtime"))
     days = steps.groupBy("arrival_day").agg(F.max("step_max").alias("day_max"))
     before_day = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
     day_prefix = days.select("arrival_day", F.max("day_max").over(before_day).alias("before_day"))
@@ -60,23 +63,19 @@ def step_watermarks(timed: DataFrame, carried_max: datetime | None) -> DataFrame
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     within = steps.withColumn("earlier_today", F.max("step_max").over(earlier_today))
-    candidates = [F.col("before_day"), F.col("earlier_today")]
-    if carried_max is not None:
-        candidates.append(_wall_clock(carried_max))
-    seen = F.greatest(*candidates)
+    seen = F.greatest(F.col("before_day"), F.col("earlier_today"))
     return join_small(within, day_prefix, "arrival_day").select(
         "file_mtime", (seen - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")).alias("watermark")
     )
 
 
-def classify_late(lines: DataFrame, carried_max: datetime | None = None) -> DataFrame:
-    """Parsed records of ``(src_file, file_mtime, line)`` rows with ``day`` and ``dropped``."""
-    return classify_timed(parsed_records(log_records(lines)).select("file_mtime", "ts"), carried_max)
-
+def classify_timed(timed: DataFrame, steps: DataFrame | None = None) -> DataFrame:
+    """``(day, dropped)`` of parsed ``(file_mtime, ts)`` records under the step watermarks.
 
-def classify_timed(timed: DataFrame, carried_max: datetime | None = None) -> DataFrame:
-    """``(day, dropped)`` of parsed ``(file_mtime, ts)`` records under the step watermarks."""
-    marks = step_watermarks(timed, carried_max)
+    ``steps`` holds the greatest record time of every step seen so far
+    (default: the steps of ``timed`` alone).
+    """
+    marks = step_watermarks(steps if steps is not None else step_maxima(timed))
     day_end = F.to_timestamp_ntz(F.date_add(F.to_date("ts"), 1))
     return join_small(timed, marks, "file_mtime").select(
         F.to_date("ts").alias("day"),
@@ -84,6 +83,11 @@ def classify_timed(timed: DataFrame, carried_max: datetime | None = None) -> Dat
     )
 
 
+def classify_late(lines: DataFrame) -> DataFrame:
+    """Parsed records of ``(src_file, file_mtime, line)`` rows with ``day`` and ``dropped``."""
+    return classify_timed(parsed_records(log_records(lines)).select("file_mtime", "ts"))
+
+
 def day_totals(classified: DataFrame) -> DataFrame:
     """``(day, cnt, n_dropped)`` of classified records."""
     return classified.groupBy("day").agg(
@@ -106,19 +110,15 @@ def _merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def _read_max(spark: SparkSession, snapshot: str | None) -> datetime | None:
-    if snapshot is None:
-        return None
-    text = storage.read_small_text(spark, f"{snapshot}/_max_ts")
-    return datetime.fromisoformat(text.strip()) if text and text.strip() else None
-
-
 def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
     """Fold one micro-batch into the per-date state published under ``out``.
 
-    The new state (per date: kept, dropped, and whether the date is final)
-    is published as the snapshot of this batch id, together with the greatest
-    record time seen; a batch whose snapshot exists is skipped.
+    The state is the per-date counts (kept, dropped, and whether the date is
+    final) plus the greatest record time of every arrival step seen so far,
+    one row per step, kept in the snapshot's ``_steps`` folder. Steps are
+    kept rather than one running maximum, so files of one step that land in
+    two batches still share one watermark. A batch whose snapshot exists is
+    skipped.
     """
     spark = batch.sparkSession
     target = f"{out.rstrip('/')}/batch={batch_id:012d}"
@@ -126,33 +126,39 @@ def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
         return
     previous_path = latest_snapshot_path(spark, out)
     previous = spark.read.parquet(previous_path) if previous_path else None
-    carried = _read_max(spark, previous_path)
-    # The batch is read for its steps, its records and its newest time: parse it once.
+    # The batch is read for its steps and its records: parse it once.
     timed = parsed_records(log_records(batch)).select("file_mtime", "ts").persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        batch_max = timed.agg(F.max("ts")).first()[0]
-        classified = classify_timed(timed, carried)
-        new_max = max([t for t in (carried, batch_max) if t is not None], default=None)
-        state = _merge(previous, day_totals(classified))
-        _publish_state(state, new_max, out, target)
+        steps = step_maxima(timed)
+        if previous_path and storage.exists(spark, f"{previous_path}/_steps"):
+            earlier = spark.read.parquet(f"{previous_path}/_steps")
+            steps = step_maxima(
+                earlier.unionByName(steps).select("file_mtime", F.col("step_max").alias("ts"))
+            )
+        steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
+        newest = steps.agg(F.max("step_max")).first()[0]
+        state = _merge(previous, day_totals(classify_timed(timed, steps)))
+        _publish_state(state, steps, newest, out, target)
+        steps.unpersist()
     finally:
         timed.unpersist()
 
 
-def _publish_state(state: DataFrame, new_max: datetime | None, out: str, target: str) -> None:
+def _publish_state(
+    state: DataFrame, steps: DataFrame, newest: datetime | None, out: str, target: str
+) -> None:
     spark = state.sparkSession
-    if new_max is not None:
-        closed = _wall_clock(new_max) - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")
+    if newest is not None:
+        closed = _wall_clock(newest) - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")
         state = state.withColumn("final", F.to_timestamp_ntz(F.date_add("day", 1)) <= closed)
     else:
         state = state.withColumn("final", F.lit(False))
     storage.mkdirs(spark, out)
     staging = storage.staging_path(out, "state")
     state.write.option("compression", storage.PARQUET_CODEC).parquet(staging)
-    if new_max is not None:
-        storage.write_small_text(spark, f"{staging}/_max_ts", new_max.isoformat(sep=" "))
+    steps.write.option("compression", storage.PARQUET_CODEC).parquet(f"{staging}/_steps")
     storage.rename(spark, staging, target)
 
 

@@ -133,3 +133,20 @@ def test_watermark_matches_a_step_by_step_replay(spark, workdir):
     assert {r.day: (r.cnt, r.n_dropped) for r in state.collect()} == want
     final_days = {r.day for r in state.where(F.col("final")).collect()}
     assert dt.date(2025, 3, 1) in final_days
+
+
+def test_files_of_one_step_share_a_watermark_across_batches(spark, workdir):
+    root = os.path.join(workdir, "logs")
+    _arrive(root, "x", "a.log", ["1\tT\t2025-03-01 00:00:00"], T(2025, 3, 2))
+    # Two files of one step, each with a new and an older record, one file per batch.
+    same_step = ["2\tT\t2025-03-12 00:00:00", "3\tT\t2025-03-08 01:00:00"]
+    _arrive(root, "x", "b.log", same_step, T(2025, 3, 13))
+    _arrive(root, "x", "c.log", same_step, T(2025, 3, 13))
+    out, checkpoint = os.path.join(workdir, "state"), os.path.join(workdir, "checkpoint")
+    _run(start_watermarked_stream(spark, root, out, checkpoint, 1, available_now=True))
+    got = {r.day: (r.cnt, r.n_dropped) for r in read_latest(spark, out).collect()}
+    assert got == {
+        dt.date(2025, 3, 1): (1, 0),
+        dt.date(2025, 3, 8): (2, 0),
+        dt.date(2025, 3, 12): (2, 0),
+    }

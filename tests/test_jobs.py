@@ -226,3 +226,17 @@ def test_run_reports_are_written_one_file_per_attempt(spark, workdir):
     jobs.write_run_reports(counts, out)
     assert report_text(os.path.join(out, "run_id=1", "attempt=1")) == "A\t2\n"
     assert report_text(os.path.join(out, "run_id=2", "attempt=1")) == "A\t1\nB\t1\nError_Record\t1\n"
+
+
+def test_written_report_totals_are_checked_against_the_records(spark, workdir):
+    from phonelog.operators.analysis import check_report_totals
+
+    day_dir = os.path.join(workdir, "logs", "d")
+    write_log(os.path.join(day_dir, "a.log"), FIXTURE_LINES)
+    out = os.path.join(workdir, "day")
+    jobs.day_report(spark, day_dir, out)
+    written = scan_counts(spark, out)
+    n_records = len([line for line in FIXTURE_LINES if line])
+    check_report_totals(written, n_records)
+    with pytest.raises(ValueError):
+        check_report_totals(written, n_records + 1)

@@ -19,71 +19,87 @@ KEY_RANGE = ("4", "8")
 
 
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell identity once, later loads replacing earlier cells."""
     return h.resolve_cells(history_cells(spark, tables_dir)).select(*h.CELL_COLUMNS, "load_id")
 
 
 def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 100 versions of every key, numbered newest first."""
     return h.latest_versions(history_cells(spark, tables_dir)).select(
         *h.IDENTITY, "version", "value"
     )
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every resolved cell with its place in scan order."""
     ordered = h.order_history(h.resolve_cells(history_cells(spark, tables_dir)))
     return ordered.select("position", *h.IDENTITY, "value")
 
 
 def render_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every resolved cell with its printable header."""
     rendered = h.render_history(h.resolve_cells(history_cells(spark, tables_dir)))
     return rendered.select(*h.IDENTITY, "header", "value")
 
 
 def dump_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 100 versions of every key, rendered, in scan order."""
     dumped = h.dump_history(history_cells(spark, tables_dir))
     return dumped.select("position", *h.IDENTITY, "version", "header", "value")
 
 
 def history_text_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump as text lines: header, then stored line, per cell."""
     return h.text_dump(h.dump_history(history_cells(spark, tables_dir)))
 
 
 def latest_version_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every key and its version count."""
     return h.latest_version_per_key(history_cells(spark, tables_dir))
 
 
 def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every key recorded before the as-of time."""
     return h.history_as_of(history_cells(spark, tables_dir), AS_OF)
 
 
 def history_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions recorded inside the time range, newest 100 per key."""
     ranged = h.history_time_range(history_cells(spark, tables_dir), *TIME_RANGE)
     return ranged.select(*h.IDENTITY, "version", "value")
 
 
 def history_key_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys inside the row-key range, newest 100 versions, in scan order."""
     ranged = h.history_key_range(history_cells(spark, tables_dir), *KEY_RANGE)
     return ranged.select("position", *h.IDENTITY, "version", "value")
 
 
 def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells a compaction keeps: every resolved cell once."""
     return h.compact_cells(history_cells(spark, tables_dir))
 
 
 def trim_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells a retention of 100 versions per key keeps."""
     return h.trim_versions(history_cells(spark, tables_dir))
 
 
 def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored load: new cells, plain reloads and corrections."""
     return h.load_changes(history_cells(spark, tables_dir))
 
 
 def keys_over_version_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with more than 100 versions, and what a default read hides."""
     return h.keys_over_version_limit(history_cells(spark, tables_dir))
 
 
 def tel_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identifier: first and last version, versions and active days."""
     return h.activity_span(history_cells(spark, tables_dir))
 
 
 def history_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identifier: versions and the widest gap between consecutive ones."""
     return h.version_gaps(history_cells(spark, tables_dir))

@@ -128,66 +128,82 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 
 def tel_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per identifier key and text day key."""
     return analysis.tel_day_counts(_records(spark, tables_dir))
 
 
 def distinct_tels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text day key: records and distinct identifiers."""
     return analysis.distinct_tels_per_day(_records(spark, tables_dir))
 
 
 def calendar_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar date of the parsed time: records and distinct identifiers."""
     return analysis.calendar_day_counts(_records(spark, tables_dir))
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day of the parsed time: records and distinct identifiers."""
     return analysis.hourly_activity(_records(spark, tables_dir))
 
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, hidden ones included: volumes, errors and load verdicts."""
     return analysis.file_quality_report(all_log_lines(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per delivery day and reason."""
     return analysis.reject_reason_summary(_records(spark, tables_dir))
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines delivered more than once within one file, with their copies."""
     return analysis.duplicate_lines(log_lines(spark, tables_dir))
 
 
 def same_second_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier-seconds where different accepted lines collapse into one cell."""
     return analysis.same_second_collisions(accepted_records(log_lines(spark, tables_dir)))
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records dated before their delivery day, by days of lateness."""
     return analysis.late_records(accepted_records(log_lines(spark, tables_dir)))
 
 
 def tel_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identifier: records, accepted records and stored cells."""
     return analysis.tel_load_reconciliation(_records(spark, tables_dir))
 
 
 def tel_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers spelled several ways by case or surrounding spaces."""
     return analysis.tel_spelling_variants(_records(spark, tables_dir))
 
 
 def log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row check of a delivery; fails when the report totals disagree."""
     return analysis.log_totals(all_log_lines(spark, tables_dir))
 
 
 def approx_distinct_tels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct identifiers (within 2%) and the exact record count."""
     return estimates.approx_distinct_tels(_records(spark, tables_dir))
 
 
 def approx_distinct_tels_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct identifiers per text day key (within 5%)."""
     return estimates.approx_distinct_tels_per_day(_records(spark, tables_dir))
 
 
 def approx_top_tels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 heaviest identifiers with estimated counts, from one sketch pass."""
     return estimates.approx_top_tels(_records(spark, tables_dir))
 
 
 def approx_tel_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of records per identifier, with the exact maximum."""
     return estimates.approx_tel_count_quantiles(_records(spark, tables_dir))
 
 

@@ -43,16 +43,14 @@ def input_paths(paths: str | Iterable[str]) -> list[str]:
 def scan_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read log files (files, directories or globs) into ``(src_file, line)`` rows.
 
-    Each path is read by its own text scan and the scans are combined with
-    ``UNION ALL``, so repeated paths count as often as they are given.
+    All paths are read by one text scan. The scan lists every given path on
+    its own, so a path given twice, or two globs matching one directory,
+    contribute its lines twice.
     """
-    scans = [
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line")
-        )
-        for path in input_paths(paths)
-    ]
-    return spread(union_inputs(*scans))
+    scan = spark.read.text(input_paths(paths)).select(
+        F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line")
+    )
+    return spread(scan)
 
 
 def spread(lines: DataFrame) -> DataFrame:

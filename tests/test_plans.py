@@ -97,3 +97,15 @@ def test_results_do_not_depend_on_the_session_zone(spark, tables):
         assert spark_rows(lq.parse_event_times_new_york(spark, tables)) == loads
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_filters_on_parsed_times_do_not_parse_again(spark, tables):
+    from phonelog.operators.records import accepted_records
+    from phonelog.plans.tables import log_lines
+
+    text = plan_text(accepted_records(log_lines(spark, tables)), "simple")
+    filters = [line for line in text.splitlines() if "Filter" in line]
+    assert filters
+    for line in filters:
+        assert "regexp_extract" not in line
+        assert "split(" not in line

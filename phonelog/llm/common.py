@@ -44,3 +44,24 @@ def words(text: str = "text") -> Column:
 def has_word(text: str) -> str:
     """SQL that tells whether a text holds a word."""
     return f"{_white(text)} <> ''"
+
+
+def find_all(text: Column, pattern: str) -> Column:
+    """Every match of a pattern from left to right, as structs ``start, end, value`` in code points.
+
+    Spark has no function that gives the places of all matches. They follow
+    from the lengths of the matches and of the pieces between them.
+    """
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+
+    def add(found: Column, piece: Column) -> Column:
+        start = found["at"] + piece["gap"]
+        end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
+        spans = F.when(piece["value"].isNull(), found["spans"]).otherwise(F.concat(found["spans"], F.array(span)))
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    return F.when(F.size(values) > 0, F.aggregate(pieces, start, add, lambda found: found["spans"])).otherwise(none)

@@ -29,10 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(least, "hi").select(
-            F.explode(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo"))))
-        )
-        after = stored(small.select("col.*").where("hi <> lo").distinct(), "edges")
+        small = large.join(least, "hi")
+        after = small.select("hi", F.col("m").alias("lo")).union(small.select("lo", "m").where("lo <> m"))
+        after = stored(after.distinct(), "edges")
         before, state = state, _state(after)
         now = after
         if state == before:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from phonelog.llm.common import stored, table
 from phonelog.llm.components import connected_components
@@ -40,14 +41,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (BIGINT holding the 64 bits) of every row."""
+    """``docs`` with ``fingerprint`` (BIGINT holding the 64 bits) in place of ``text``."""
+    docs = docs.drop("fingerprint")
+    rest = [i for i, name in enumerate(docs.columns) if name != "text"]
+    at, names = docs.columns.index("text"), [*docs.drop("text").columns, "fingerprint"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            values = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(at)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in rest], pa.array(values.view(np.int64))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return docs.mapInArrow(compute, StructType([*docs.drop("text").schema.fields, StructField("fingerprint", LongType())]))
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,10 +159,11 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, blocks: int = 7) -
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``doc_id, text``.
+    """``docs`` without its text, with ``fingerprint, component_id, group``.
 
     Documents are linked if their fingerprints differ in at most
-    ``distance`` bits; ``component_id`` is the smallest ``doc_id`` reachable.
+    ``distance`` bits; ``component_id`` is the smallest ``doc_id`` reachable,
+    and ``group`` the smallest fingerprint.
     Documents with equal fingerprints are handled as one. Texts that are
     null, empty or without a word have fingerprint 0, which links like any
     other. Repeated rows each keep their row; a null ``doc_id`` is never a
@@ -171,11 +176,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = classes.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = classes.join(smallest, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    return prints.drop("component_id", "group").join(classes, "fingerprint")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest ``doc_id``.
+
+    Of several rows with that id, one stays. All columns stay.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = near_duplicates(keyed.select("doc_id", "text", "_text"), shingle, distance)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group")
+    first = first.agg(F.min(F.struct("doc_id", "_text")).alias("kept")).select(F.col("kept.doc_id").alias("_id"), F.col("kept._text").alias("_hash"))
+    same = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_text"] == F.col("_hash"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near copies."""
-    found = near_duplicates(table(spark, tables_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    found = near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phonelog.llm.common import stored, table, words
 
 # Ranks are counted in this many bins before the one that holds the cut is sorted.
-BINS = 1 << 16
+BINS = 1 << 12
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:

@@ -62,7 +62,7 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     cut = lambda text, salt: F.substring(text, F.lit(1), (20 + F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(24))).cast("int"))
     random = F.sha2(F.concat(F.lit("finding "), F.col("id").cast("string")), 256)
     secret = F.when(F.col("id") % 4 == 0, cut(random, 1)).when(F.col("id") % 4 == 2, cut(F.regexp_replace(F.base64(F.unhex(random)), "=", ""), 2))
-    name = F.concat_ws("_", *[pick(DICTIONARY, salt) for salt in (3, 4, 5, 6)])
+    name = F.concat(F.concat_ws("_", *[pick(DICTIONARY, salt) for salt in (3, 4, 5, 6)]), pick(["", "2", "10", "_v3"], 13))
     other = (
         F.when(F.col("id") % 10 == 1, name)
         .when(F.col("id") % 10 == 3, F.concat(F.lit("/"), F.translate(name, "_", "/")))

@@ -21,7 +21,7 @@ from phonelog.operators.records import (
     split_records,
     with_verdict,
 )
-from phonelog.operators.reports import count_by
+from phonelog.operators.reports import count_by, day_counts, tel_counts
 
 
 def _ones(cond: Column) -> Column:
@@ -178,14 +178,16 @@ def tel_spelling_variants(records: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_spellings") >= 2)
 
 
-def log_totals(all_lines: DataFrame) -> DataFrame:
+def log_totals(
+    all_lines: DataFrame, tel_report: DataFrame | None = None, day_report: DataFrame | None = None
+) -> DataFrame:
     """One-row validation of a delivery: lines, records, report totals, load verdicts.
 
     ``all_lines`` holds the lines of every delivered file, hidden ones
-    included. One aggregate over one scan computes every count. A report's
-    total is the number of records that received one of its keys (error
-    bucket included); both totals are counted in the same pass and compared
-    with the record count, and a mismatch fails the job.
+    included. The counts of both reports are added up and compared with the
+    number of records; a mismatch fails the job. ``tel_report`` and
+    ``day_report`` (``key, cnt``) may be given as written; by default they
+    are counted from the same lines.
     """
     visible = ~is_hidden_file(F.col("src_file"))
     judged = with_verdict(split_records(all_lines))
@@ -202,9 +204,15 @@ def log_totals(all_lines: DataFrame) -> DataFrame:
         ),
         _ones(accepted).alias("n_accepted"),
         F.count_distinct(F.when(accepted, F.struct("tel", "ts"))).alias("n_cells"),
-        _ones(is_record & tel_key(F.col("fields")).isNotNull()).alias("tel_total"),
-        _ones(is_record & day_key(F.col("fields")).isNotNull()).alias("day_total"),
     )
+    records = split_records(all_lines.where(visible & (F.length("line") > 0)))
+    reports = {
+        "tel_total": tel_counts(records) if tel_report is None else tel_report,
+        "day_total": day_counts(records) if day_report is None else day_report,
+    }
+    for name, report in reports.items():
+        # One row on either side.
+        totals = totals.crossJoin(report.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias(name)))
     mismatch = (F.col("tel_total") != F.col("n_records")) | (F.col("day_total") != F.col("n_records"))
     checked = F.when(
         mismatch, F.raise_error(F.lit("report totals differ from the number of records"))

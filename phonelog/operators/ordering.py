@@ -24,7 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonelog.operators.joins import join_small
 from phonelog.sources.storage import checkpoint_dir
 
 _ROW_ID = "__row_id"
@@ -66,7 +65,7 @@ def with_position(
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("__start"))
     return (
-        join_small(numbered, starts, list(within))
+        numbered.join(starts, list(within))
         .withColumn(name, F.col(name) - F.col("__start") + 1)
         .drop("__start")
     )

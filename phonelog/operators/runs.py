@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonelog.functions import parent_dir
-from phonelog.operators.joins import join_small, small_enough
 
 RUN_KEY = ["run_id", "attempt"]
 
@@ -65,8 +64,6 @@ def run_directories(runs: DataFrame, directories: DataFrame) -> DataFrame:
     ``directories`` has one row per distinct directory (column ``dir``).
     """
     patterns = run_patterns(runs)
-    if small_enough(patterns):
-        patterns = F.broadcast(patterns)
     plain = directories.join(
         patterns.where(~F.col("wild")), F.col("dir") == F.col("path")
     ).select(*RUN_KEY, "slot", "dir")
@@ -90,7 +87,7 @@ def run_input_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.length("line") > 0).alias("n_records")
     )
     reads = run_directories(runs, dir_counts.select("dir"))
-    weighted = join_small(reads, dir_counts, "dir").groupBy(*RUN_KEY).agg(
+    weighted = reads.join(dir_counts, "dir").groupBy(*RUN_KEY).agg(
         F.sum(F.col("n_lines") * F.col("n_reads")).alias("n_lines"),
         F.sum(F.col("n_records") * F.col("n_reads")).alias("n_records"),
     )
@@ -120,7 +117,7 @@ def run_key_counts(
     if directories is None:
         directories = keyed.select("dir").distinct()
     reads = run_directories(runs, directories)
-    joined = dir_keys.join(F.broadcast(reads) if small_enough(reads) else reads, "dir")
+    joined = dir_keys.join(reads, "dir")
     return joined.groupBy(*RUN_KEY, "key").agg(
         F.sum(F.col("cnt") * F.col("n_reads")).alias("cnt")
     )

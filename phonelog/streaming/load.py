@@ -45,14 +45,13 @@ def batch_cells(lines: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
 def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag: str) -> None:
     """Publish one micro-batch as one load, unless it was published before a restart."""
     spark = batch.sparkSession
-    tag = f"{query_tag}:{batch_id}"
-    if store.load_with_tag(spark, table, tag) is not None:
+    if store.batch_applied(spark, table, query_tag, batch_id):
         return
     # The batch feeds the cells and the rejects: read its files once.
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cells, rejected = batch_cells(batch, zone)
-        publish_load(cells, rejected, table, source_tag=tag)
+        publish_load(cells, rejected, table, source=(query_tag, batch_id))
     finally:
         batch.unpersist()
 

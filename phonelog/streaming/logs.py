@@ -22,12 +22,16 @@ def stream_log_lines(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming ``(src_file, file_mtime, line)`` rows of files arriving under ``root/<day>/``."""
-    reader = spark.readStream.format("text")
+    # By default, files more than a week older than the newest one are never read.
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(f"{root.rstrip('/')}/*").select(
         F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
+        # In UTC: the session's clock would show some hours twice a year.
+        F.expr(
+            "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), timestamp_ntz'1970-01-01')"
+        ).alias("file_mtime"),
         F.col("value").alias("line"),
     )
 
@@ -40,11 +44,13 @@ def publish_snapshot(df: DataFrame, out: str, batch_id: int) -> None:
     """Publish the full result after batch ``batch_id`` as a new snapshot under ``out``.
 
     Written to staging and renamed into place; a snapshot that already exists
-    (the batch ran before a restart) is left as it is.
+    (the batch ran before a restart) is left as it is, but computed again.
     """
     spark = df.sparkSession
     target = f"{out.rstrip('/')}/{_snapshot_name(batch_id)}"
     if storage.exists(spark, target):
+        # Spark can't commit a stateful batch that was never computed.
+        df.write.format("noop").mode("overwrite").save()
         return
     storage.mkdirs(spark, out)
     staging = storage.staging_path(out, "snapshot")

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phonelog.operators.analysis import parsed_records
-from phonelog.operators.joins import join_small
 from phonelog.operators.records import log_records
 from phonelog.sources import storage
 from phonelog.streaming.logs import latest_snapshot_path, stream_log_lines
@@ -64,7 +63,7 @@ def step_watermarks(steps: DataFrame) -> DataFrame:
     )
     within = steps.withColumn("earlier_today", F.max("step_max").over(earlier_today))
     seen = F.greatest(F.col("before_day"), F.col("earlier_today"))
-    return join_small(within, day_prefix, "arrival_day").select(
+    return within.join(day_prefix, "arrival_day").select(
         "file_mtime", (seen - F.expr(f"INTERVAL {WATERMARK_DELAY_HOURS} HOURS")).alias("watermark")
     )
 
@@ -77,7 +76,7 @@ def classify_timed(timed: DataFrame, steps: DataFrame | None = None) -> DataFram
     """
     marks = step_watermarks(steps if steps is not None else step_maxima(timed))
     day_end = F.to_timestamp_ntz(F.date_add(F.to_date("ts"), 1))
-    return join_small(timed, marks, "file_mtime").select(
+    return timed.join(marks, "file_mtime").select(
         F.to_date("ts").alias("day"),
         F.coalesce(day_end <= F.col("watermark"), F.lit(False)).alias("dropped"),
     )

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from phonelog.operators.analysis import log_totals
 from phonelog.operators.records import log_records, with_record_keys, with_verdict
 from phonelog.operators.reports import day_counts, rank_counts, tel_counts
 
@@ -133,3 +134,11 @@ def test_report_counts_add_up_and_rank(edge):
         (5, "CCC", 3),
         (6, "DDD", 3),
     ]
+
+
+def test_delivery_check_fails_on_a_report_that_does_not_add_up(spark):
+    lines = spark.createDataFrame([("logs/2016-08-20/a", "1\tA\t2016-08-20 00:00:00"), ("logs/2016-08-20/a", "x")], "src_file string, line string")
+    assert log_totals(lines).first().n_records == 2
+    faulty = spark.createDataFrame([("A", 1)], "key string, cnt long")
+    with pytest.raises(Exception, match="report totals differ"):
+        log_totals(lines, day_report=faulty).collect()

@@ -73,15 +73,19 @@ def test_load_stream_batches_are_loads_and_are_not_repeated(spark, workdir):
         ("B", T(2016, 8, 20)): "2",
     }
     assert store.load_ids(spark, table) == [1, 2]
-    tag = f"{checkpoint.rstrip('/')}:1"
     batch = spark.createDataFrame(
         [("logs/2016-08-20/b.log", T(2016, 8, 21), "5\tC\t2016-08-20 00:00:00")],
         "src_file string, file_mtime timestamp_ntz, line string",
     )
     load_batch(batch, 1, table, "UTC", checkpoint.rstrip("/"))
     assert store.load_ids(spark, table) == [1, 2]
-    assert store.load_with_tag(spark, table, tag) == 2
-    quarantined = spark.read.parquet(os.path.join(table, "_quarantine"))
+    # Nor does it come back after a correction and a compaction of the table.
+    jobs.load_history(spark, batch.withColumn("line", F.lit("7\tB\t2016-08-20 00:00:00")).drop("file_mtime"), table)
+    jobs.compact_history(spark, table)
+    before = store.scan_history(spark, table).collect()
+    load_batch(batch, 1, table, "UTC", checkpoint.rstrip("/"))
+    assert store.scan_history(spark, table).collect() == before
+    quarantined = store.read_quarantine(spark, table)
     assert quarantined.count() == 0
 
 
@@ -150,3 +154,27 @@ def test_files_of_one_step_share_a_watermark_across_batches(spark, workdir):
         dt.date(2025, 3, 8): (2, 0),
         dt.date(2025, 3, 12): (2, 0),
     }
+
+
+def test_files_much_older_than_the_newest_are_read(spark, workdir):
+    root, out = os.path.join(workdir, "logs"), os.path.join(workdir, "counts")
+    table, checkpoint = os.path.join(workdir, "history"), os.path.join(workdir, "checkpoint")
+    _arrive(root, "2016-08-19", "a.log", ["1\tA\t2016-08-19 00:00:00"], T(2016, 8, 20))
+    for _ in range(2):
+        _run(start_count_stream(spark, root, out, checkpoint + "-counts", available_now=True))
+        _run(start_load_stream(spark, root, table, checkpoint + "-load", available_now=True))
+        _arrive(root, "2016-07-19", "late.log", ["1\tB\t2016-07-19 00:00:00"], T(2016, 7, 20))
+    assert {r.key for r in current_counts(spark, out).collect()} == {"A", "B"}
+    assert {r.row_key for r in store.scan_history(spark, table).collect()} == {"A", "B"}
+
+
+def test_count_stream_restarts_after_a_stop_before_the_commit(spark, workdir):
+    root, out, checkpoint = (os.path.join(workdir, name) for name in ("logs", "counts", "checkpoint"))
+    for day in (19, 20):
+        _arrive(root, f"2016-08-{day}", "a.log", [f"1\tA\t2016-08-{day} 00:00:00"], T(2016, 8, day + 1))
+        _run(start_count_stream(spark, root, out, checkpoint, available_now=True))
+    commits = os.path.join(checkpoint, "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    _run(start_count_stream(spark, root, out, checkpoint, available_now=True))
+    assert [(r.key, r.cnt) for r in current_counts(spark, out).collect()] == [("A", 2)]

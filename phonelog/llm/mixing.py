@@ -107,6 +107,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     cut = F.when(F.col("off") < F.col("missing"), F.col("nearest")).otherwise(end / (1 - end) * (1 - 1e-12))
     last = last.select(F.col("source").alias("of"), cut.alias("cut"))
     plan = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("source", "of")
+    # Read back with a known size, one row per source can go to all tasks, and texts stay where they are.
+    plan = stored(plan, "mixing-plan")
 
     taken = _rank(docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
     copies = F.col("whole") + F.coalesce(F.col("odds") <= F.col("cut"), F.lit(False)).cast("long")

@@ -8,8 +8,12 @@ import struct
 
 from pyspark.sql import SparkSession
 
-# White space belongs to the word after it; what is left at the end stands alone.
-_PIECE = re.compile(r"\s*\S+|\s+")
+# Where a text can be cut without changing its ids: before white space, and
+# after letters if ASCII punctuation follows. A word then has one entry,
+# whatever mark stands behind it. White space is that of Unicode, which
+# leaves out four control characters that Python adds.
+_SPACE = r"[^\S\x1c-\x1f]"
+_PIECE = re.compile(rf"{_SPACE}*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
 
 
 def tokenizer_json(spark: SparkSession, path: str) -> str:
@@ -20,34 +24,31 @@ def tokenizer_json(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    Tokenizers that split a text at white space before they merge letters
-    give a text the ids of its words in turn, so each distinct word is
-    encoded once and looked up from then on. Special tokens written out in a
-    text are treated as ordinary text. The first
-    ``limit`` words are kept; frequent ones are among them.
+    Tokenizers that split a text into words before they merge letters give a
+    text the ids of its words in turn, so a word is encoded when it is first
+    met and looked up from then on. Special tokens written out in a text are
+    treated as ordinary text. The first ``limit`` words are kept; frequent
+    ones are among them.
     """
 
     def __init__(self, definition: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < self.limit:
+            self[word] = packed
+        return packed
 
     def encode(self, text: str | None) -> bytes:
-        pieces = _PIECE.findall(text or "")
-        known = self.known
-        new = [piece for piece in set(pieces) if piece not in known]
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((piece, struct.pack(f"<{len(e.ids)}I", *e.ids)) for piece, e in zip(new, encoded))
-        ids = b"".join(map(known.__getitem__, pieces))
-        if len(known) > self.limit:
-            for piece in new:
-                del known[piece]
-        return ids
+        return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))

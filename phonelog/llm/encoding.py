@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,9 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process: later tasks of a worker find the words of earlier ones."""
+    return WordEncoder(definition)

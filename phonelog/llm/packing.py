@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelog.llm.common import stored, table
-from phonelog.llm.encoding import WordEncoder, tokenizer_json
+from phonelog.llm.encoding import tokenizer_json, word_encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # The open windows of this many partitions are merged together.
@@ -88,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = WordEncoder(definition), OpenWindows(size, open_windows)
+        encoder, windows = word_encoder(definition), OpenWindows(size, open_windows)
         first = TaskContext.get().partitionId() << 32
         ready: list[list] = []
         for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phonelog.llm.common import scratch_path, stored, table
-from phonelog.llm.encoding import WordEncoder, tokenizer_json
+from phonelog.llm.encoding import tokenizer_json, word_encoder
 
 MAGIC = b"WMTX"
 # Ones are counted up to the start of every block of this many bytes.
@@ -156,7 +156,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = word_encoder(definition), TaskContext.get().partitionId()
         number, documents, ids, size = 0, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -271,3 +271,90 @@ def version_gaps(cells: DataFrame) -> DataFrame:
         F.when(F.col("__w.gap").isNotNull(), F.col("__w.gap_start")).alias("gap_start"),
         F.when(F.col("__w.gap").isNotNull(), F.col("__w.gap_end")).alias("gap_end"),
     )
+
+
+def select_versions(
+    cells: DataFrame,
+    load_id: int | None = None,
+    rows: tuple[str | None, str | None] = (None, None),
+    times: tuple[str | None, str | None] = (None, None),
+    max_versions: int = DEFAULT_MAX_VERSIONS,
+) -> DataFrame:
+    """The newest versions of every key inside a key range and a time range, as of a load.
+
+    Later loads than ``load_id`` are ignored. Both ranges include their start
+    and exclude their end; None leaves a side open. Cells outside the ranges
+    do not use up versions.
+    """
+    if load_id is not None:
+        cells = cells.where(F.col("load_id") <= load_id)
+    for name, (start, stop) in {"row_key": rows, "ts": times}.items():
+        kind = "timestamp_ntz" if name == "ts" else "string"
+        if start is not None:
+            cells = cells.where(F.col(name) >= F.lit(start).cast(kind))
+        if stop is not None:
+            cells = cells.where(F.col(name) < F.lit(stop).cast(kind))
+    return latest_versions(cells, max_versions)
+
+
+def changes_since(cells: DataFrame, load_id: int) -> DataFrame:
+    """Cells that were added or got another value after ``load_id``, with both values.
+
+    The older and the newer state come from one aggregate per identity.
+    """
+    order = F.struct("load_id", "value")
+    states = cells.groupBy(*IDENTITY).agg(
+        F.max_by("value", F.when(F.col("load_id") <= load_id, order)).alias("old_value"),
+        F.max_by(F.struct("ts_millis", "value"), order).alias("__new"),
+    )
+    change = F.when(F.col("old_value").isNull(), "added").otherwise("corrected")
+    return states.where(~F.col("old_value").eqNullSafe(F.col("__new.value"))).select(
+        *IDENTITY, "__new.ts_millis", change.alias("change"), "old_value", "__new.value"
+    )
+
+
+def with_last_version(accepted: DataFrame, cells: DataFrame) -> DataFrame:
+    """Accepted records with ``prev_ts, prev_value``: their key's newest cell from before their time.
+
+    Records and cells of one key and hour are sorted together, so a busy key
+    is spread over many groups. A record without an earlier cell in its hour
+    takes the last one of the hours before, found among one row per key and
+    hour.
+    """
+    cell = F.struct("ts", "value")
+    stored = resolve_cells(cells.where((F.col("family") == FAMILY) & (F.col("qualifier") == QUALIFIER)))
+    records = accepted.select("tel", "ts", "src_file", "line")
+    both = records.unionByName(
+        stored.select(F.col("row_key").alias("tel"), "ts", cell.alias("cell")), allowMissingColumns=True
+    ).withColumns({"day": F.to_date("ts"), "hour": F.hour("ts")})
+    hour = ["tel", "day", "hour"]
+    last = both.groupBy(*hour).agg(F.max_by("cell", F.col("cell.ts")).alias("last"))
+    before = Window.partitionBy("tel").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*hour, F.last("last", ignorenulls=True).over(before).alias("carried"))
+    # At equal times records come first, so they only see older cells.
+    so_far = Window.partitionBy(*hour).orderBy("ts", F.col("cell").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = both.withColumn("seen", F.last("cell", ignorenulls=True).over(so_far)).where(F.col("cell").isNull())
+    found = seen.join(carried, hour).withColumn("found", F.coalesce("seen", "carried"))
+    return found.select(
+        "src_file", "line", "tel", "ts", F.col("found.ts").alias("prev_ts"), F.col("found.value").alias("prev_value")
+    )
+
+
+def weekly_retention(cells: DataFrame) -> DataFrame:
+    """Keys grouped by the week of their first cell, and how many of them are active in each later week.
+
+    ``cohort_week, weeks_later, n_tels, n_active``; weeks start on Monday and
+    go on to the last one of the table, weeks without activity included.
+    """
+    active = cells.select("row_key", F.trunc(F.to_date("ts"), "week").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("row_key"))
+    counts = active.withColumn("cohort_week", first).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("n_active"))
+    last = counts.agg(F.max("week")).scalar()
+    cohorts = counts.where(F.col("week") == F.col("cohort_week")).select("cohort_week", F.col("n_active").alias("n_tels"))
+    grid = cohorts.withColumn("week", F.explode(F.sequence("cohort_week", last, F.expr("interval 7 days"))))
+    return grid.join(counts, ["cohort_week", "week"], "left").select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
+        "n_tels",
+        F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active"),
+    )

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from phonelog.operators import history as h
-from phonelog.plans.tables import history_cells
+from phonelog.operators.records import accepted_records
+from phonelog.plans.tables import history_cells, log_lines
 
 # Point in time of the as-of view, and the time and key ranges of the range scans.
 AS_OF = "2025-04-01 00:00:00"
 TIME_RANGE = ("2025-03-15 00:00:00", "2025-03-22 00:00:00")
 KEY_RANGE = ("4", "8")
+# A read of an earlier state, and the load that changes are listed from.
+EARLIER_READ = {"load_id": 6, "rows": ("2", "E"), "times": ("2025-03-05 00:00:00", "2025-04-15 00:00:00")}
+COPIED_LOAD = 4
 
 
 def scan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +107,24 @@ def tel_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per identifier: versions and the widest gap between consecutive ones."""
     return h.version_gaps(history_cells(spark, tables_dir))
+
+
+def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions inside a key range and a time range, as the table stood after an earlier load."""
+    found = h.select_versions(history_cells(spark, tables_dir), **EARLIER_READ)
+    return found.select(*h.KEY, "version", "ts", "value")
+
+
+def history_changes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells added or corrected since an earlier load, to bring a copy up to date."""
+    return h.changes_since(history_cells(spark, tables_dir), COPIED_LOAD)
+
+
+def weekly_tel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers by the week they first appear in, and how many stay active."""
+    return h.weekly_retention(history_cells(spark, tables_dir))
+
+
+def records_with_last_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted log records beside their identifier's last stored version."""
+    return h.with_last_version(accepted_records(log_lines(spark, tables_dir)), history_cells(spark, tables_dir))

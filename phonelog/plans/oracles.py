@@ -47,6 +47,7 @@ PREFIXES = {
         "new_tels_per_day",
         "file_arrival_delays",
         "reject_examples",
+        "records_with_last_version",
     ],
     "resolved_cells": [
         "scan_history",
@@ -65,12 +66,16 @@ PREFIXES = {
         "keys_over_version_limit",
         "tel_activity_span",
         "history_version_gaps",
+        "read_history",
+        "history_changes_since",
+        "weekly_tel_retention",
     ],
     "count_report_lines": [
         "scan_counts",
         "validate_count_reports",
         "rerank_count_report",
         "merge_count_reports",
+        "report_day_deltas",
     ],
 }
 

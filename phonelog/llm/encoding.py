@@ -35,7 +35,7 @@ class WordEncoder(dict):
     ones are among them.
     """
 
-    def __init__(self, definition: str, limit: int = 500_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 # Where a text can be cut without changing its ids: before white space, and
 # after letters if ASCII punctuation follows. A word then has one entry,
-# whatever mark stands behind it. White space is that of Unicode, which
-# leaves out four control characters that Python adds.
+# whatever mark stands behind it. Not after a capital I with a dot: its small
+# form ends with a mark that joins the punctuation. White space is that of
+# Unicode, which leaves out four control characters that Python adds.
 _SPACE = r"[^\S\x1c-\x1f]"
-_PIECE = re.compile(rf"{_SPACE}*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
+_PIECE = re.compile(rf"{_SPACE}*+(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
 
 
 def tokenizer_json(spark: SparkSession, path: str) -> str:
@@ -33,6 +34,9 @@ class WordEncoder(dict):
     met and looked up from then on. Special tokens written out in a text are
     treated as ordinary text. The first ``limit`` words are kept; frequent
     ones are among them.
+
+    A key is what stands between two spaces, and its ids include the space
+    before it. Pieces without a space before them are kept apart.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
@@ -43,16 +47,40 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
+        self.unspaced: dict[str, bytes] = {}
+
+    def _ids(self, piece: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[0] == " " and not piece[-1].isspace():
+            return self[piece[1:]]
+        packed = self.unspaced.get(piece)
+        if packed is None:
+            packed = self._ids(piece)
+            if len(self.unspaced) < self.limit:
+                self.unspaced[piece] = packed
+        return packed
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if not word or word[-1].isspace():
+            raise KeyError(word)
+        pieces = _PIECE.findall(f" {word}")
+        packed = self._ids(pieces[0]) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
         if len(self) < self.limit:
             self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
+        first, *words = (text or "").split(" ")
+        try:
+            if first and not first[-1].isspace():
+                return b"".join([*map(self._piece, _PIECE.findall(first)), *map(self.__getitem__, words)])
+        except KeyError:
+            pass
+        # White space in a row is one piece, which the spaces can't cut.
+        return b"".join(map(self._piece, _PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=1)

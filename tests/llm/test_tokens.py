@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from phonelog.llm.encoding import WordEncoder
 from phonelog.llm.packing import pack_documents
 from phonelog.llm.token_shards import WaveletMatrix, open_shard, read_token_shards, write_token_shards
 
@@ -19,6 +21,21 @@ def encoded(name, rows, end):
     return path, [np.array([*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end], "<u4") for row in rows]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_looked_up_equal_whole_texts(name):
+    """On deliberately odd strings, made up for the test."""
+    parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\x1c", "a", "The", "n\u00e9", "e\u0301", "\u0130", "\u4e2d", "12", "'s", ",", "!?", "<|endoftext|>"]
+    pick = random.Random(5)
+    texts = ["", *("".join(pick.choices(parts, k=pick.randint(1, 14))) for _ in range(3000))]
+    path, _ = encoded(name, [], 0)
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    for text in texts:
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 @pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], list(range(70)), [70_000, 1, 70_000]])
 def test_wavelet_matrix(ids):
     ids = np.array(ids, np.uint32)

@@ -22,6 +22,10 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Vectors of letter triples kept per task; rarer ones are made anew each time.
 KEPT_TRIPLES = 20_000
+# Triples of the first letters by number, which are the Latin ones, are looked up without a dictionary.
+COMMON_LETTERS = 128
+# Texts whose vectors are computed together.
+BLOCK = 256
 
 
 class TextVectors:
@@ -30,44 +34,71 @@ class TextVectors:
     def __init__(self, dimensions: int = DIMENSIONS):
         self.letters: dict[int, np.ndarray] = {}
         self.rows: dict[int, int] = {}
-        self.matrix = np.zeros((KEPT_TRIPLES, dimensions), np.int8)
-        # Everything but letters becomes one blank, which marks the ends of words.
-        self.alphabet = np.zeros(0x110000, np.uint32)
+        self.matrix = np.zeros((KEPT_TRIPLES, dimensions), np.float32)
+        # Letters are numbered as they are met. All else is 0, a blank, which marks the ends of words.
+        self.codes = [ord(" ")]
+        self.numbers = np.zeros(0x110000, np.int32)
         self.seen = np.zeros(0x110000, bool)
+        self.common = np.full((COMMON_LETTERS,) * 3, -1, np.int32)
+        self._numbers("".join(map(chr, range(0x180))))
 
-    def _letter(self, code: int) -> np.ndarray:
-        if code not in self.letters:
-            signs = np.random.default_rng([7, code]).integers(0, 2, self.matrix.shape[1], np.int8)
-            self.letters[code] = 2 * signs - 1
-        return self.letters[code]
+    def _letter(self, number: int) -> np.ndarray:
+        if number not in self.letters:
+            signs = np.random.default_rng([7, self.codes[number]]).integers(0, 2, self.matrix.shape[1], np.int8)
+            self.letters[number] = 2 * signs - 1
+        return self.letters[number]
 
     def _triple(self, key: int) -> np.ndarray:
         a, b, c = key >> 42, key >> 21 & 0x1FFFFF, key & 0x1FFFFF
         return np.roll(self._letter(a), 2) * np.roll(self._letter(b), 1) * self._letter(c)
 
-    def vector(self, text: str | None) -> np.ndarray | None:
-        """None for a text without letters."""
+    def _row(self, key: int) -> int:
+        """The triple's row in the matrix, -1 if that is full."""
+        row = self.rows.get(key, -1)
+        if row < 0 and len(self.rows) < len(self.matrix):
+            row = self.rows[key] = len(self.rows)
+            self.matrix[row] = self._triple(key)
+            letters = key >> 42, key >> 21 & 0x1FFFFF, key & 0x1FFFFF
+            if max(letters) < COMMON_LETTERS:
+                self.common[letters] = row
+        return row
+
+    def _numbers(self, text: str | None) -> np.ndarray:
+        """The text's letters by number, with one blank between words."""
         codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
         if not self.seen[codes].all():
             for code in np.unique(codes[~self.seen[codes]]).tolist():
-                self.alphabet[code] = code if chr(code).isalpha() else ord(" ")
                 self.seen[code] = True
-        codes = self.alphabet[codes].astype(np.int64)
-        blank = codes == ord(" ")
-        if blank.all():
-            return None
-        codes = codes[np.concatenate([[True], ~(blank[1:] & blank[:-1])])]
-        keys, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
-        rows = np.array([self.rows.get(key, -1) for key in keys.tolist()])
-        total = np.zeros(self.matrix.shape[1])
-        for at in np.flatnonzero(rows < 0):
-            key, new = int(keys[at]), self._triple(int(keys[at]))
-            if len(self.rows) < len(self.matrix):
-                self.matrix[len(self.rows)] = new
-                self.rows[key] = len(self.rows)
-            total += counts[at] * new.astype(float)
-        known = rows >= 0
-        return total + counts[known].astype(np.float32) @ self.matrix[rows[known]].astype(np.float32)
+                if chr(code).isalpha():
+                    self.numbers[code] = len(self.codes)
+                    self.codes.append(code)
+        numbers = self.numbers[codes]
+        return numbers[np.concatenate([[True], (numbers[1:] | numbers[:-1]) != 0])]
+
+    def vectors(self, texts: list[str | None]) -> np.ndarray:
+        """One row per text, all zero for a text without letters."""
+        counts = np.zeros((len(texts), len(self.matrix)), np.float32)
+        total = np.zeros((len(texts), self.matrix.shape[1]))
+        for at, text in enumerate(texts):
+            numbers = self._numbers(text)
+            triples = numbers[:-2], numbers[1:-1], numbers[2:]
+            if numbers.max() < COMMON_LETTERS:
+                rows = self.common[triples]
+                found = np.bincount(rows[rows >= 0])
+                counts[at, : len(found)] = found
+                triples = tuple(x[rows < 0] for x in triples)
+            a, b, c = (x.astype(np.int64) for x in triples)
+            for key, n in zip(*(x.tolist() for x in np.unique(a << 42 | b << 21 | c, return_counts=True))):
+                if (row := self._row(key)) >= 0:
+                    counts[at, row] += n
+                else:
+                    total[at] += n * self._triple(key).astype(float)
+        return total + counts[:, : len(self.rows)] @ self.matrix[: len(self.rows)]
+
+
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts in blocks, each with its first place."""
+    return ((first, texts.slice(first, BLOCK).to_pylist()) for first in range(0, len(texts), BLOCK))
 
 
 def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -80,9 +111,10 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = TextVectors(), {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if (vector := vectors.vector(text.as_py())) is not None:
-                    sums[lang] = sums.get(lang, 0) + vector.round().astype(np.int64)
+            for first, texts in _blocks(batch.column(1)):
+                for lang, vector in zip(batch.column(0).slice(first, BLOCK).to_pylist(), vectors.vectors(texts)):
+                    if vector.any():
+                        sums[lang] = sums.get(lang, 0) + vector.round().astype(np.int64)
         if sums:
             yield pa.RecordBatch.from_pydict({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
@@ -109,14 +141,14 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
         vectors = TextVectors()
         for batch in batches:
             found, scores = [], []
-            for text in batch.column(at):
-                vector = vectors.vector(text.as_py()) if names else None
-                if vector is None:
-                    found.append(UNKNOWN), scores.append(0.0)
-                    continue
-                cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-9)
-                best = int(cosines.argmax())
-                found.append(names[best]), scores.append(min(1.0, max(0.0, float(cosines[best]))))
+            for _, texts in _blocks(batch.column(at)):
+                for vector in vectors.vectors(texts):
+                    if not names or not vector.any():
+                        found.append(UNKNOWN), scores.append(0.0)
+                        continue
+                    cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-9)
+                    best = int(cosines.argmax())
+                    found.append(names[best]), scores.append(min(1.0, max(0.0, float(cosines[best]))))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], columns
             )

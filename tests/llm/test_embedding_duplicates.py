@@ -29,5 +29,21 @@ def test_links_and_groups_equal_all_pairs(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].component_id, got[1000 + i].kept) == (0, 1000 + i, True) for i in range(len(odd)))
 
 
+def test_links_in_a_crowd_are_all_found(spark):
+    """Pairs with a cosine of 0.955 among 20,000 vectors that all have one near 0.8 with each other."""
+    random = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    middle = unit(random.standard_normal(64))
+    aside = lambda n: unit((x := random.standard_normal((n, 64))) - np.outer(x @ middle, middle))
+    first, turn = aside(10_000), aside(10_000)
+    turn = unit(turn - (turn * first).sum(axis=1, keepdims=True) * first)
+    second = 0.775 * first + np.sqrt(1 - 0.775**2) * turn
+    vectors = np.sqrt(0.8) * middle + np.sqrt(0.2) * np.stack([first, second], axis=1).reshape(-1, 64)
+    rows = [(i, v, 0) for i, v in enumerate(np.float32(vectors).tolist())]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).toPandas().set_index("vec_id").sort_index()
+    assert (got.n_links >= 1).all()
+    assert (got.component_id.to_numpy()[::2] == got.component_id.to_numpy()[1::2]).all()
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -20,8 +20,14 @@ from phonelog.llm.simhash import drop_near_duplicates
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language, and label those without a ``lang``."""
-    found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no known language, and label those without a ``lang``.
+
+    If no document has a label to learn from, all with a letter stay as they are.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = identify_language(docs, profiles).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -25,6 +25,12 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in identify_language(odd_docs, learn_profiles(no_docs)).collect()} == {"und"}
 
 
+def test_documents_stay_when_none_has_a_language(spark, odd_docs):
+    docs = odd_docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source")
+    kept = corpus_pipeline.keep_languages(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "1", "2", "6", "6", "7", "8", "None"]
+
+
 def test_trie_walk_equals_all_pairs():
     random = np.random.default_rng(2)
     flips = (np.uint64(1) << random.integers(0, 64, (3000, 3)).astype(np.uint64))

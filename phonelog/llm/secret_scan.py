@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonelog.llm.common import find_all, stored, table
 
 # Long runs of the characters that keys and tokens are made of.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+# Values of any length: behind a telling word, or behind the user in a URL.
+TELLING = (
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)[\w-]{0,20}+(?:\x20(?:key|code|token|phrase))?+[\"']?+"
+    r"(?:\s{0,9}+(?:=>|:=|[:=])\s{0,9}+|\s{1,9}+is\s{1,9}+|\s{1,9}+(?=[^\s\"'<>;,:=]*[0-9]))[\"']?+"
+)
+USER = r"://[^\s/:@]{0,100}+:"
+# A quoted value ends at its quote, others before white space and closing marks.
+VALUE = r"(?:(?<=\")[^\"\r\n]++|(?<=')[^'\r\n]++|(?<![\"'])[^\s\"'<>;,]*[^\s\"'<>;,.)\]}]\}?)"
+NAMED = rf"(?:{TELLING}{VALUE}|{USER}[^\s/]+(?=@))"
 MASK = "[secret]"
+# Shorter secrets may be ordinary words elsewhere in a text.
+LONG = 16
 # Fragments of ordinary names: a candidate made of them is no secret.
 DICTIONARY = """about account action address admin after all and api app array base before block body button cache call
 change check class client code color column config content control count create data date debug default delete
@@ -56,7 +67,8 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
 
     Half are random keys in hexadecimal or base 64, mostly behind a word such
     as token. The others are names, paths, numbers, filler and checksums,
-    mostly behind words that announce them.
+    mostly behind words that announce them. Half as many again are short
+    values behind words such as password.
     """
     pick = lambda choices, salt: F.element_at(F.array(*map(F.lit, choices)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(choices))) + 1).cast("int"))
     cut = lambda text, salt: F.substring(text, F.lit(1), (20 + F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(24))).cast("int"))
@@ -75,7 +87,23 @@ def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
     plain = ["see ", "the ", "in ", "of ", "<a href=", "version "]
     before = F.when(F.col("id") % 2 == 0, pick(cues, 9)).when(F.col("id") % 10 == 9, pick(checks, 10)).otherwise(pick(plain, 11))
     path = pick(["src/main", "conf/app", "web", "docs/readme", "tests/data"], 12)
-    return spark.range(rows).select(F.coalesce(secret, other).alias("value"), before.alias("before"), path.alias("path"), (F.col("id") % 2 == 0).alias("is_secret"))
+    long = spark.range(rows).select(F.coalesce(secret, other).alias("value"), before.alias("before"), path.alias("path"), (F.col("id") % 2 == 0).alias("is_secret"))
+    # Behind a telling word: passwords, and words, calls and placeholders that are none.
+    mixed = F.base64(F.unhex(random))
+    part = lambda start, salt: F.substring(mixed, F.lit(start), (3 + F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(5))).cast("int"))
+    mark, number = pick(["", "!", "&", "#", "$", "-", "."], 14), F.pmod(F.xxhash64("id", F.lit(15)), F.lit(9999)).cast("string")
+    foreign = F.translate(F.substring(random, F.lit(9), (3 + F.pmod(F.xxhash64("id", F.lit(24)), F.lit(7))).cast("int")), "0123456789", "ghilmnorst")
+    word = F.when(F.xxhash64("id", F.lit(25)) % 2 == 0, foreign).otherwise(pick([*DICTIONARY, "required", "none", "missing", "your"], 16))
+    password = F.when(F.col("id") % 4 == 0, F.concat(part(1, 17), mark, part(20, 18))).when(F.col("id") % 4 == 2, F.concat(F.initcap(F.substring(random, 1, 5)), word, mark, number))
+    none = (
+        F.when(F.col("id") % 10 == 1, word)
+        .when(F.col("id") % 10 == 3, F.concat(word, F.lit("."), pick(DICTIONARY, 19), F.lit("()")))
+        .when(F.col("id") % 10 == 5, F.concat(F.lit("${"), F.upper(word), F.lit("}")))
+        .when(F.col("id") % 10 == 7, F.concat_ws("_", word, pick(DICTIONARY, 20), pick(DICTIONARY, 21)))
+        .otherwise(pick(["********", "xxxxxx", "...", "null", "None", "True", "0", "12"], 22))
+    )
+    cue = pick(["password=", "pwd: ", 'secret = "', "password is ", "postgres://app:", "token: "], 23)
+    return long.union(spark.range(rows // 2).select(F.coalesce(password, none), cue, path, F.col("id") % 2 == 0))
 
 
 def train_filter(labelled: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel:
@@ -89,11 +117,17 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, keys:
     """One row per secret: the columns ``keys`` of its row, ``start, end`` (code points), ``value, score``.
 
     Candidates are runs of 16 or more key characters with a digit or mixed
-    case. Those that the forest gives a score below one half are false
+    case, and values of any length behind a telling word or a user in a URL. Those that the forest gives a score below one half are false
     alarms. Null texts have none; equal rows give equal findings.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.filter(find_all(text, CANDIDATE), lambda s: F.rlike(s["value"], F.lit("[0-9]|[a-z][A-Z]")))
+    prefix = lambda s: F.length(F.regexp_extract(s["value"], f"^(?:{TELLING}|{USER})", 0))
+    cut = lambda s: F.struct((s["start"] + prefix(s)).alias("start"), s["end"].alias("end"), F.substring(s["value"], prefix(s) + 1, F.length(s["value"])).alias("value"))
+    named = F.transform(find_all(text, NAMED), cut)
+    # A run that is such a value, or its word and the value, is no candidate of its own.
+    same = lambda s, n: (n["start"] >= s["start"]) & (n["start"] < s["end"]) & (n["start"] - s["start"] < LONG) & (n["end"] >= s["end"])
+    spans = F.concat(named, F.filter(spans, lambda s: ~F.exists(named, lambda n: same(s, n))))
     before = lambda s: F.substring(text, F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
     found = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before(s).alias("before")))
     rows = docs.select(*[F.col(k).alias(f"key_{k}") for k in keys], F.col(path).cast("string").alias("path"), F.explode(found).alias("span"))
@@ -106,11 +140,20 @@ def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel) -> Dat
     """``docs`` with every secret in ``text`` replaced by a mask; all rows and columns stay."""
     keyed = docs.withColumn("_hash", F.xxhash64("text"))
     found = stored(scan_secrets(keyed, model, ["doc_id", "_hash"]), "secrets")
-    # Longest first, so that no secret is cut by a shorter one inside it.
-    values = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
-    found = found.groupBy("doc_id", "_hash").agg(values.alias("_secrets")).toDF("_doc", "_text", "_secrets")
+    spans = F.array_sort(F.collect_set(F.struct("start", "end", "value")))
+    found = found.groupBy("doc_id", "_hash").agg(spans.alias("_secrets")).toDF("_doc", "_text", "_secrets")
     both = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_text")), "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+
+    def hide(done: Column, span: Column) -> Column:
+        between = F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit(MASK))
+        return F.struct(F.when(span["start"] >= done["at"], between).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+    clean = F.aggregate("_secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), hide, rest)
+    # Long ones are hidden wherever they stand; longest first, so that none is cut by a shorter one inside it.
+    long = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["value"]) >= LONG), lambda s: s["value"]))
+    long = F.array_sort(long, lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(long, clean, lambda text, secret: F.replace(text, secret, F.lit(MASK)))
     return both.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 
 

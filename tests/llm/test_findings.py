@@ -54,6 +54,19 @@ def test_secrets_are_found_and_masked(spark, odd_docs, no_docs):
     assert mask_secrets(odd_docs, model).count() == 12 and mask_secrets(no_docs, model).count() == 0
 
 
+def test_short_secrets_behind_telling_words(spark):
+    # Made-up passwords.
+    hidden = {
+        "set password=Tr0ub4dor&3 now": "Tr0ub4dor&3",
+        "see postgres://app:s3Kr!t9x@db.host/main": "s3Kr!t9x",
+        'pwd: "qX7#pL2v".': "qX7#pL2v",
+    }
+    plain = ["password: required", "the token is missing", "secret = ${SECRET}"]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate([*hidden, *plain])], "doc_id long, text string, source string")
+    got = [r.text for r in mask_secrets(docs, train_filter(starter_findings(spark))).orderBy("doc_id").collect()]
+    assert got == [t.replace(secret, MASK) for t, secret in hidden.items()] + plain
+
+
 def test_filter_on_findings_it_has_not_seen(spark):
     labelled = starter_findings(spark, 6000)
     model = train_filter(labelled.where("xxhash64(value) % 3 <> 0"))

@@ -5,12 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["activity_log", "history_cells", "count_reports", "load_runs"]
-
-
 def _norm(value):
     if value is None:
         return None
@@ -39,8 +37,8 @@ def spark_rows(df) -> Counter:
 
 def duckdb_rows(tables_dir: str, sql: str) -> Counter:
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for path in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonelog.functions import FAMILY, QUALIFIER, cell_header, epoch_millis
-from phonelog.operators.ordering import with_position
+from phonelog.operators.ordering import downwards, with_position
 
 KEY = ["row_key", "family", "qualifier"]
 IDENTITY = KEY + ["ts"]
@@ -57,6 +57,42 @@ def dedupe_cells(cells: DataFrame, with_counts: bool = False) -> DataFrame:
     )
 
 
+def load_rows(judged: DataFrame, *keep: str) -> DataFrame:
+    """What one load stores of judged records: a cell per identity, and every rejected record.
+
+    Both come from one aggregate, so the log is read and parsed once. A
+    rejected record has its ``reject_reason``, its ``src_file`` and its line as
+    ``value``, no identity, and a ``record`` number that keeps it apart. With
+    a column ``file_mtime``, a cell keeps the line that arrived last, and
+    ``arrived`` tells when; of equal times, the greatest line stays.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    arrived = F.col("file_mtime") if "file_mtime" in judged.columns else F.lit(None).cast("timestamp_ntz")
+    rows = to_cells(judged.withColumn("arrived", arrived), "arrived", "src_file", "reject_reason", *keep)
+    return merge_load_rows(
+        rows.withColumns(
+            {
+                **{c: F.when(~rejected, F.col(c)) for c in IDENTITY},
+                "src_file": F.when(rejected, F.col("src_file")),
+                "record": F.when(rejected, F.monotonically_increasing_id()),
+            }
+        ),
+        *keep,
+    )
+
+
+def merge_load_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per identity and rejected record, from the rows of several :func:`load_rows`."""
+    return (
+        rows.groupBy(*IDENTITY, "record", *keep)
+        .agg(
+            F.max(F.struct("arrived", "value")).alias("__last"),
+            *[F.max(c).alias(c) for c in ("ts_millis", "src_file", "reject_reason")],
+        )
+        .select(*IDENTITY, "ts_millis", "__last.value", "__last.arrived", "record", "src_file", "reject_reason", *keep)
+    )
+
+
 def resolve_cells(cells: DataFrame) -> DataFrame:
     """One row per identity across loads: highest ``load_id``, then greatest value.
 
@@ -87,14 +123,9 @@ def latest_versions(cells: DataFrame, max_versions: int = DEFAULT_MAX_VERSIONS)
     return number_versions(resolve_cells(cells), max_versions)
 
 
-def scan_order() -> list[Column]:
-    """The store's scan order: key bytes ascending, then newest first."""
-    return [F.col(c).asc() for c in KEY] + [F.col("ts").desc()]
-
-
 def order_history(cells: DataFrame) -> DataFrame:
-    """Add ``position``, the 1-based place of each cell in scan order."""
-    return with_position(cells, scan_order())
+    """Add ``position``, the 1-based place of each cell in scan order: key bytes ascending, then newest first."""
+    return with_position(cells, [*map(F.col, KEY), downwards(F.col("ts"))])
 
 
 def render_history(cells: DataFrame) -> DataFrame:
@@ -243,7 +274,7 @@ def version_gaps(cells: DataFrame) -> DataFrame:
     with one version; among equal gaps the earliest wins.
     """
     identities = cells.select(*IDENTITY).distinct()
-    numbered = with_position(identities, [F.col(c).asc() for c in KEY] + [F.col("ts").asc()])
+    numbered = with_position(identities, [*map(F.col, IDENTITY)])
     following = numbered.select(
         (F.col("position") - 1).alias("position"),
         *[F.col(c).alias(f"next_{c}") for c in KEY],

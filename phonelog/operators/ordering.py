@@ -1,20 +1,13 @@
 """Distributed row numbering in a total order.
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into
-one task. :func:`with_position` numbers rows without that bottleneck:
+one task. :func:`with_position` cuts the order into ranges instead, numbers
+the rows inside each range, and adds the number of rows in the ranges before.
 
-1. a global sort (range exchange, then a sort inside every partition);
-2. each row is tagged with ``monotonically_increasing_id()``, which packs the
-   partition index into the upper bits and the row's index inside its
-   partition into the lower 33 bits;
-3. the tagged rows are checkpointed to the shared checkpoint folder, which
-   fixes the partition layout, so a recomputation after a lost executor
-   cannot change a position;
-4. one row per partition (its size) becomes a running offset, a table whose
-   size is bounded by the partition count, and is broadcast back.
-
-Numbering inside groups (``within``) subtracts each group's first position,
-found with an aggregate and joined back on the group key.
+The bounds of the ranges come from a sample of the rows: those with the
+smallest hashes of their keys. That depends on the rows alone, so every task,
+and every repetition after a lost executor, sees the same ranges, and nothing
+has to be written down to fix them. Positions don't depend on the bounds.
 """
 
 from __future__ import annotations
@@ -24,48 +17,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonelog.sources.storage import checkpoint_dir
+# Sampled rows for each range: with 32, most ranges differ from the mean size by less than a fifth.
+SAMPLED = 32
+
+
+def downwards(time: Column) -> Column:
+    """A key that puts later times first."""
+    return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
 
-_ROW_ID = "__row_id"
-_PART = "__part"
-_OFFSET = "__offset"
-_LOW_BITS = (1 << 33) - 1
+
+def _bounds_up_to(key: Column, bounds: Column, most: int) -> Column:
+    """How many of the ascending ``bounds`` a key reaches, by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most.bit_length()))])
+    step = lambda at, size: F.when(F.get(bounds, at + size - 1) <= key, at + size).otherwise(at)
+    return F.coalesce(F.aggregate(steps, F.lit(0), step), F.lit(0))
 
 
 def with_position(
     df: DataFrame,
-    order: Sequence[Column],
+    keys: Sequence[Column],
     within: Sequence[str] = (),
     name: str = "position",
 ) -> DataFrame:
-    """Add a 1-based BIGINT ``name`` column numbering rows by ``order``.
+    """Add a 1-based BIGINT ``name`` column numbering rows by ascending ``keys``.
 
-    ``order`` must be a total order on the rows (include a unique key), so
-    positions are deterministic. With ``within``, numbering restarts at 1 in
-    every group of those columns.
+    The keys must tell all rows apart, so that positions are deterministic.
+    With ``within``, numbering restarts at 1 in every group of those columns.
+    There are as many ranges as shuffle partitions.
     """
-    checkpoint_dir(df.sparkSession)
-    keys = [F.col(c).asc() for c in within] + list(order)
-    tagged = df.orderBy(*keys).withColumn(_ROW_ID, F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
-
-    part = F.shiftright(F.col(_ROW_ID), 33)
-    sizes = tagged.groupBy(part.alias(_PART)).count()
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, F.coalesce(F.sum("count").over(running), F.lit(0)).alias(_OFFSET)
-    )
-    numbered = (
-        tagged.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(name, F.col(_OFFSET) + F.col(_ROW_ID).bitwiseAND(F.lit(_LOW_BITS)) + 1)
-        .drop(_PART, _OFFSET, _ROW_ID)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("__key", F.struct(*within, *keys))
+    sample = keyed.select("__key").orderBy(F.xxhash64("__key"), "__key").limit(SAMPLED * ranges)
+    bounds = sample.agg(F.sort_array(F.collect_list("__key")).alias("__bounds")).select(
+        F.filter("__bounds", lambda key, at: at % SAMPLED == SAMPLED - 1).alias("__bounds")
     )
-    if not within:
-        return numbered
-    starts = numbered.groupBy(*within).agg(F.min(name).alias("__start"))
-    return (
-        numbered.join(starts, list(within))
-        .withColumn(name, F.col(name) - F.col("__start") + 1)
-        .drop("__start")
+    # The bounds are one row.
+    placed = keyed.crossJoin(F.broadcast(bounds)).withColumn(
+        "__range", _bounds_up_to(F.col("__key"), F.col("__bounds"), ranges)
     )
+    group = [*within, "__range"]
+    before = Window.partitionBy(*within).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy(*group).orderBy("__key"))
+    numbered = placed.select(*df.columns, "__range", inside.alias("__inside")).join(offsets, group)
+    return numbered.select(*df.columns, (F.col("__before") + F.col("__inside")).alias(name))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Compression of the Parquet data the jobs keep (history loads, quarantines,
 # records tables, published snapshots): zstd stores about 40% less than the
@@ -111,3 +111,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared checkpoint folder; the file system removes it when the session ends."""
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    _fs(spark, path).deleteOnExit(_path(spark, path))
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, and safe if executors are lost."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", PARQUET_CODEC).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

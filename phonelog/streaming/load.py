@@ -4,42 +4,37 @@ Each batch is judged like a batch load, deduplicated per (identifier,
 second) and published atomically as the next load, with its rejects
 quarantined. Inside a batch, a cell keeps the line of the latest-arriving
 file, ties going to the greatest line, so the table reads as if every file
-had been loaded on its own in arrival order. The batch id is stored inside
+had been loaded on its own in arrival order. Stored cells keep their file's
+time, so this also holds for files of one time that two batches share. The batch id is stored inside
 the published load; a batch run again after a restart finds its load and
 publishes nothing more.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phonelog.operators import history as h
-from phonelog.operators.records import log_records, with_verdict
-from phonelog.plans.jobs import publish_load, table_zone_for_load
+from phonelog.plans.jobs import judged_rows, publish_load, table_zone_for_load
 from phonelog.sources import history as store
 from phonelog.streaming.logs import stream_log_lines
 
 
-def batch_cells(lines: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
-    """Cells (latest file first, then greatest line) and rejects of one batch of lines."""
-    judged = with_verdict(log_records(lines), zone)
-    accepted = judged.where(F.col("reject_reason").isNull())
-    winner = F.max_by(
-        F.struct("ts_millis", F.col("line").alias("value")), F.struct("file_mtime", "line")
-    )
-    cells = (
-        h.to_cells(accepted, "file_mtime", "line")
-        .groupBy(*h.IDENTITY)
-        .agg(winner.alias("__w"))
-        .select(*h.IDENTITY, "__w.ts_millis", "__w.value")
-    )
-    rejected = judged.where(F.col("reject_reason").isNotNull()).select(
-        "src_file", "line", "reject_reason"
-    )
-    return cells, rejected
+def with_same_step(rows: DataFrame, table: str, first: datetime | None) -> DataFrame:
+    """The rows of a batch, settled with cells that earlier batches loaded from files of the same time.
+
+    ``first`` is the oldest file time of the batch. Files arrive in order, so
+    only a step that two batches share can have cells of that time or later.
+    """
+    if first is None:
+        return rows
+    earlier = store.cells_arrived_since(rows.sparkSession, table, first)
+    same = earlier.join(rows.where("record is null").select(*h.IDENTITY), h.IDENTITY, "left_semi")
+    return h.merge_load_rows(rows.unionByName(same, allowMissingColumns=True))
 
 
 def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag: str) -> None:
@@ -47,13 +42,9 @@ def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag
     spark = batch.sparkSession
     if store.batch_applied(spark, table, query_tag, batch_id):
         return
-    # The batch feeds the cells and the rejects: read its files once.
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cells, rejected = batch_cells(batch, zone)
-        publish_load(cells, rejected, table, source=(query_tag, batch_id))
-    finally:
-        batch.unpersist()
+    first = batch.agg(F.min("file_mtime")).first()[0]
+    rows = with_same_step(judged_rows(batch, zone), table, first)
+    publish_load(rows, table, source=(query_tag, batch_id))
 
 
 def start_load_stream(

@@ -89,6 +89,16 @@ def test_load_stream_batches_are_loads_and_are_not_repeated(spark, workdir):
     assert quarantined.count() == 0
 
 
+def test_files_of_one_time_in_two_batches_keep_the_greatest_line(spark, workdir):
+    root, table, checkpoint = (os.path.join(workdir, name) for name in ("logs", "history", "checkpoint"))
+    for name, serial in (("a.log", 5), ("b.log", 3), ("c.log", 4)):
+        _arrive(root, "2016-08-19", name, [f"{serial}\tA\t2016-08-19 00:00:00", f"{serial}\t{name}\t2016-08-19 00:00:00"], T(2016, 8, 20))
+        _run(start_load_stream(spark, root, table, checkpoint, None, 1, available_now=True))
+    got = {r.row_key: r.value[0] for r in store.scan_history(spark, table).collect()}
+    assert got == {"A": "5", "a.log": "5", "b.log": "3", "c.log": "4"}
+    assert store.load_ids(spark, table) == [1, 2, 3]
+
+
 def _brute_force(steps):
     """Per date (kept, dropped) by replaying arrival steps one by one."""
     seen_max = None

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonelog.llm.common import find_all, stored, table
+from phonelog.llm.common import bind, find_all, reached, stored, table
 
 # Quantifiers don't give back what they took, and matches start where a run
 # starts, so that very long runs take linear time. \G is the end of the last match.
@@ -64,9 +64,9 @@ def exact_spans(text: Column, kind: str) -> Column:
     return F.filter(find_all(text, PATTERNS[kind]), lambda span: _valid(kind, span["value"]))
 
 
-def _candidate(span: Column, text: Column, exact: bool = False) -> Column:
+def _candidate(span: Column, exact: bool = False) -> Column:
     """A span with its votes (0 or 1) and features."""
-    value, before = span["value"], F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
+    value, before = span["value"], span["before"]
     digits = F.length(_digits(value))
     return F.struct(
         span["start"].alias("start"),
@@ -137,14 +137,20 @@ def personal_data(docs: DataFrame) -> DataFrame:
     kinds, text = list(PATTERNS), F.coalesce("text", F.lit(""))
     kept = docs.drop(*kinds, "number", "loose", "sure").columns
     digit = F.rlike(text, F.lit("[0-9]"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     # Most texts have neither an at sign nor a digit, and cost one look.
     hint = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     spans = [F.when(hint.get(k, digit), exact_spans(text, k)).otherwise(none).alias(k) for k in kinds]
     found = docs.select(*kept, *spans, F.when(digit, find_all(text, LOOSE)).otherwise(none).alias("loose"))
-    apart = lambda span: ~F.exists(F.concat(*kinds), lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
-    loose = F.transform(F.filter("loose", apart), lambda span: _candidate(span, text))
-    sure = F.transform(F.concat("card", "phone"), lambda span: _candidate(span, text, exact=True))
+    exact = lambda end: F.sort_array(F.transform(F.concat(*kinds), lambda span: span[end]))
+
+    def apart(starts: Column, ends: Column) -> Column:
+        """Spans that overlap none: as many start before their end as end before their start."""
+        return F.filter("loose", lambda span: reached(starts, span["end"] - 1) == reached(ends, span["start"]))
+
+    loose = bind(exact("start"), lambda starts: bind(exact("end"), lambda ends: apart(starts, ends)))
+    loose = F.transform(loose, lambda span: _candidate(span))
+    sure = F.transform(F.concat("card", "phone"), lambda span: _candidate(span, exact=True))
     found = stored(found.withColumns({"loose": loose, "sure": sure}).drop("text"), "personal-data")
     personal = fit_classifier(found)
     return found.withColumn("number", F.filter("loose", personal) if personal else F.slice("loose", 1, 0)).drop("loose", "sure")

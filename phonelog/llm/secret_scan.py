@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonelog.llm.common import find_all, stored, table
+from phonelog.llm.common import bind, find_all, reached, stored, table
 
 # Long runs of the characters that keys and tokens are made of.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
@@ -123,13 +123,27 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, keys:
     text = F.coalesce("text", F.lit(""))
     spans = F.filter(find_all(text, CANDIDATE), lambda s: F.rlike(s["value"], F.lit("[0-9]|[a-z][A-Z]")))
     prefix = lambda s: F.length(F.regexp_extract(s["value"], f"^(?:{TELLING}|{USER})", 0))
-    cut = lambda s: F.struct((s["start"] + prefix(s)).alias("start"), s["end"].alias("end"), F.substring(s["value"], prefix(s) + 1, F.length(s["value"])).alias("value"))
-    named = F.transform(find_all(text, NAMED), cut)
-    # A run that is such a value, or its word and the value, is no candidate of its own.
-    same = lambda s, n: (n["start"] >= s["start"]) & (n["start"] < s["end"]) & (n["start"] - s["start"] < LONG) & (n["end"] >= s["end"])
-    spans = F.concat(named, F.filter(spans, lambda s: ~F.exists(named, lambda n: same(s, n))))
-    before = lambda s: F.substring(text, F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
-    found = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), before(s).alias("before")))
+    # The telling word belongs to what stands before the value.
+    cut = lambda s, n: F.struct(
+        (s["start"] + n).alias("start"),
+        s["end"].alias("end"),
+        F.substring(s["value"], n + 1, F.length(s["value"])).alias("value"),
+        F.substring(F.concat(s["before"], F.left(s["value"], n)), -40, 40).alias("before"),
+    )
+    named = F.transform(find_all(text, NAMED), lambda s: bind(prefix(s), lambda n: cut(s, n)))
+
+    def without_named(named: Column) -> Column:
+        """A run that is such a value, or its word and the value, is no candidate of its own."""
+
+        def alone(starts: Column) -> Column:
+            # Of the values that start inside a run, only the last can reach its end.
+            last = lambda s: F.get(named, reached(starts, F.least(s["end"], s["start"] + LONG) - 1) - 1)
+            same = lambda s, n: F.coalesce((n["start"] >= s["start"]) & (n["end"] >= s["end"]), F.lit(False))
+            return F.filter(spans, lambda s: ~same(s, last(s)))
+
+        return F.concat(named, bind(F.transform(named, lambda n: n["start"]), alone))
+
+    found = bind(named, without_named)
     rows = docs.select(*[F.col(k).alias(f"key_{k}") for k in keys], F.col(path).cast("string").alias("path"), F.explode(found).alias("span"))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(describe(rows.select("*", "span.*").drop("span")))
     scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
+from phonelog.llm.common import find_all
 from phonelog.llm.personal_data import estimate_truth, personal_data
 from phonelog.llm.secret_scan import FEATURES, MASK, describe, mask_secrets, scan_secrets, starter_findings, train_filter
 
@@ -28,6 +33,26 @@ def test_exact_kinds(spark, odd_docs, no_docs):
     assert personal_data(no_docs).count() == 0
 
 
+def test_places_of_all_matches(spark):
+    texts = ["", "none", "a1b22c333", "1" * 5, "é1 😀22 " * 400, "7 " * 129]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", find_all(F.col("text"), "[0-9]+").alias("found"))
+    for row in df.collect():
+        text = texts[row.id]
+        want = [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
+        assert [tuple(s)[:3] for s in row.found] == want
+        assert all(text[: s.start].endswith(s.before) and (s.before or not s.start) for s in row.found)
+
+
+def test_very_many_matches_take_seconds(spark):
+    text = " ".join(f"a{i}@b.org, 10.0.{i % 250}.1 and card {i:07d} 1;" for i in range(60_000)) + " a.b@c.de" * 140_000
+    docs = spark.createDataFrame([(1, text, "src")], "doc_id long, text string, source string")
+    began = time.monotonic()
+    found = personal_data(docs).select(F.size("email"), F.size("ip")).first()
+    assert tuple(found) == (200_000, 60_000)
+    assert scan_secrets(docs, train_filter(starter_findings(spark)), ["doc_id"]).count() == 0
+    assert time.monotonic() - began < 120
+
+
 def test_numbers_near_telling_words_are_added(spark):
     texts = [f"my phone 001-555-{i:04d} ok" for i in range(40)] + [f"call +1 (017) 555-{i:04d}" for i in range(40)]
     texts += [f"in total 9{i:02d} 812 77{i:02d}3 units" for i in range(80)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 # Where a text can be cut without changing its ids: before white space, and
@@ -15,7 +17,12 @@ from pyspark.sql import SparkSession
 # form ends with a mark that joins the punctuation. White space is that of
 # Unicode, which leaves out four control characters that Python adds.
 _SPACE = r"[^\S\x1c-\x1f]"
-_PIECE = re.compile(rf"{_SPACE}*+(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
+_WORD = rf"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)"
+_PIECE = re.compile(rf"{_SPACE}*+(?:{_WORD}|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
+_FIRST_WORD = re.compile(_WORD)
+# Characters of texts that are searched for new words at once, and words encoded in one call.
+_CHARACTERS = 1 << 22
+_TOGETHER = 5000
 
 
 def tokenizer_json(spark: SparkSession, path: str) -> str:
@@ -31,9 +38,9 @@ class WordEncoder(dict):
 
     Tokenizers that split a text into words before they merge letters give a
     text the ids of its words in turn, so a word is encoded when it is first
-    met and looked up from then on. Special tokens written out in a text are
-    treated as ordinary text. The first ``limit`` words are kept; frequent
-    ones are among them.
+    met and looked up from then on. A text that spells out a token added to
+    the vocabulary, such as an end mark, is encoded whole. Once more than
+    ``limit`` words are known, all are forgotten; frequent ones soon come back.
 
     A key is what stands between two spaces, and its ids include the space
     before it. Pieces without a space before them are kept apart.
@@ -45,7 +52,7 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
         self.unspaced: dict[str, bytes] = {}
 
@@ -58,9 +65,7 @@ class WordEncoder(dict):
             return self[piece[1:]]
         packed = self.unspaced.get(piece)
         if packed is None:
-            packed = self._ids(piece)
-            if len(self.unspaced) < self.limit:
-                self.unspaced[piece] = packed
+            packed = self.unspaced[piece] = self._ids(piece)
         return packed
 
     def __missing__(self, word: str) -> bytes:
@@ -68,19 +73,51 @@ class WordEncoder(dict):
             raise KeyError(word)
         pieces = _PIECE.findall(f" {word}")
         packed = self._ids(pieces[0]) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
-        if len(self) < self.limit:
-            self[word] = packed
+        self[word] = packed
         return packed
 
-    def encode(self, text: str | None) -> bytes:
-        first, *words = (text or "").split(" ")
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words together, which takes half the time of one by one."""
+        found = {match[0] for match in map(_FIRST_WORD.match, (word for word in words if word not in self)) if match}
+        new = [word for word in found if word not in self]
+        for start in range(0, len(new), _TOGETHER):
+            some = new[start : start + _TOGETHER]
+            encoding = self.tokenizer.encode_batch([" " + " ".join(some)], add_special_tokens=False)[0]
+            ids, of = np.array(encoding.ids, "<u4").tobytes(), np.array(encoding.word_ids)
+            ends = [0, *(np.flatnonzero(of[1:] != of[:-1]) + 1).tolist(), len(of)]
+            # A tokenizer that takes some of them apart gets them one by one.
+            if len(ends) == len(some) + 1:
+                self.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(some, ends, ends[1:]))
+
+    def _encode(self, text: str, words: list[str]) -> bytes:
+        if any(token in text for token in self.added):
+            return self._ids(text)
         try:
-            if first and not first[-1].isspace():
-                return b"".join([*map(self._piece, _PIECE.findall(first)), *map(self.__getitem__, words)])
+            if words[0] and not words[0][-1].isspace():
+                return b"".join([*map(self._piece, _PIECE.findall(words[0])), *map(self.__getitem__, words[1:])])
         except KeyError:
             pass
         # White space in a row is one piece, which the spaces can't cut.
-        return b"".join(map(self._piece, _PIECE.findall(text or "")))
+        return b"".join(map(self._piece, _PIECE.findall(text)))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; a null text has none."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > _CHARACTERS:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        for known in (self, self.unspaced):
+            if len(known) > self.limit:
+                known.clear()
+        split = [text.split(" ") for text in texts]
+        self._learn(set().union(*split))
+        return map(self._encode, texts, split)
 
 
 @lru_cache(maxsize=1)

@@ -44,7 +44,8 @@ class WaveletMatrix:
             bit = (now >> level & 1).astype(bool)
             planes.append(plane := np.packbits(bit, bitorder="little"))
             ones.append(_ones(plane))
-            now = np.concatenate([now[~bit], now[bit]])
+            # Faster than picking by a mask.
+            now = np.concatenate([now.take(np.flatnonzero(side)) for side in (~bit, bit)])
         return cls(len(ids), planes, ones)
 
     def to_bytes(self) -> bytes:
@@ -159,8 +160,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, part = word_encoder(definition), TaskContext.get().partitionId()
         number, documents, ids, size = 0, [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(encoder.encode(text.as_py()) + end)
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                ids.append(packed + end)
                 documents.append([doc_id, len(ids[-1]) // 4])
                 size += documents[-1][1]
                 if size >= shard_tokens:

@@ -31,9 +31,8 @@ def test_words_looked_up_equal_whole_texts(name):
     with open(path, encoding="utf-8") as file:
         encoder = WordEncoder(file.read())
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    for text in texts:
-        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    for text, packed in zip(texts, encoder.encode(texts), strict=True):
+        assert packed == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
 @pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], list(range(70)), [70_000, 1, 70_000]])

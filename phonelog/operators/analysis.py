@@ -302,3 +302,24 @@ def reject_examples(records: DataFrame, per_group: int = 5) -> DataFrame:
     return examples.join(sizes, group).select(
         *group, F.col("example").cast("int").alias("example"), "src_file", "line", "n_rejected"
     )
+
+
+def tel_sessions(accepted: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Sessions of each identifier: records with no more than ``pause_minutes`` between one and the next.
+
+    Records in the same time slot of that length always share a session. So
+    they are added up per slot first, and only slots are put in order: an
+    identifier with very many records has 48 slots a day at most.
+    """
+    pause = pause_minutes * 60
+    at = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    slots = accepted.groupBy("tel", F.floor(at / pause).alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy("tel").orderBy("slot")
+    before = F.lag("last").over(in_order)
+    starts = F.coalesce(F.timestamp_diff("SECOND", before, F.col("first")) > pause, F.lit(False))
+    numbered = slots.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_order))
+    return numbered.groupBy("tel", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_records")
+    ).drop("session")

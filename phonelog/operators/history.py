@@ -389,3 +389,54 @@ def weekly_retention(cells: DataFrame) -> DataFrame:
         "n_tels",
         F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active"),
     )
+
+
+def changes_without(cells: DataFrame, load_id: int) -> DataFrame:
+    """Cells that read differently once a load is taken out: ``removed``, or ``reverted`` to an earlier load's value.
+
+    ``old_value`` is the load's own value and ``value`` what shows afterwards.
+    """
+    own = F.col("load_id") == load_id
+    both = cells.groupBy(*IDENTITY).agg(
+        F.max(F.when(own, F.col("value"))).alias("old_value"),
+        F.max(F.when(~own, F.struct("load_id", "value"))).alias("other"),
+    )
+    shown = both.where(F.col("old_value").isNotNull() & (F.coalesce("other.load_id", F.lit(0)) < load_id))
+    changed = shown.where(~F.col("other.value").eqNullSafe(F.col("old_value")))
+    change = F.when(F.col("other").isNull(), "removed").otherwise("reverted")
+    return changed.select(*IDENTITY, change.alias("change"), "old_value", F.col("other.value").alias("value"))
+
+
+def weekly_features(cells: DataFrame) -> DataFrame:
+    """Recent activity per key as it was known on each Monday (``as_of``), up to the first one after the newest cell.
+
+    A row looks back from 00:00 of its Monday: times in the last 7 and 28
+    days, dates with a time in the last 28, and number, first and last of all
+    earlier times. Keys without a time in the 28 days have no row. All these
+    spans are whole weeks, so times are first added up by day and week, and a
+    key with very many cells has one row per week from there on.
+    """
+    times = cells.select("row_key", "ts").distinct()
+    span = (F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    days = times.groupBy("row_key", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    monday = F.date_sub("day", F.weekday("day")).alias("week")
+    weeks = days.groupBy("row_key", monday).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_days"), *span)
+    so_far = Window.partitionBy("row_key").orderBy("week")
+    known = F.struct("week", F.sum("n").over(so_far).alias("n"), F.min("first_ts").over(so_far).alias("first_ts"), "last_ts")
+    seen = weeks.select("row_key", "week", "n", "n_days", known.alias("known"))
+    ahead = seen.withColumn("weeks_ago", F.explode(F.array(*map(F.lit, range(1, 5)))))
+    ahead = ahead.withColumn("as_of", F.date_add("week", F.col("weeks_ago") * 7))
+    newest = cells.agg(F.max("ts").alias("newest"))
+    features = ahead.groupBy("row_key", "as_of").agg(
+        F.sum(F.when(F.col("weeks_ago") == 1, F.col("n")).otherwise(0)).alias("n_7d"),
+        F.sum("n").alias("n_28d"),
+        F.sum("n_days").alias("n_days_28d"),
+        F.max("known").alias("known"),
+    )
+    # One row on the right side.
+    features = features.crossJoin(F.broadcast(newest)).where(F.date_sub("as_of", 7) <= F.to_date("newest"))
+    return features.select(
+        "row_key", "as_of", "n_7d", "n_28d", "n_days_28d", F.col("known.n").alias("n_before"), "known.first_ts", "known.last_ts"
+    )

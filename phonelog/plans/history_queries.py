@@ -128,3 +128,8 @@ def weekly_tel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def records_with_last_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted log records beside their identifier's last stored version."""
     return h.with_last_version(accepted_records(log_lines(spark, tables_dir)), history_cells(spark, tables_dir))
+
+
+def weekly_tel_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identifier and Monday, its recent activity as known then, for scoring models."""
+    return h.weekly_features(history_cells(spark, tables_dir))

@@ -221,3 +221,8 @@ def file_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to five example lines per delivery day and reject reason, with the group's count."""
     return analysis.reject_examples(_records(spark, tables_dir))
+
+
+def tel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each identifier's phases of use, separated by pauses of more than 30 minutes."""
+    return analysis.tel_sessions(accepted_records(log_lines(spark, tables_dir)))

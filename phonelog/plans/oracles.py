@@ -48,6 +48,7 @@ PREFIXES = {
         "file_arrival_delays",
         "reject_examples",
         "records_with_last_version",
+        "tel_sessions",
     ],
     "resolved_cells": [
         "scan_history",
@@ -69,6 +70,7 @@ PREFIXES = {
         "read_history",
         "history_changes_since",
         "weekly_tel_retention",
+        "weekly_tel_features",
     ],
     "count_report_lines": [
         "scan_counts",

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from phonelog.llm.common import has_word, stored, table, words
 
-# Rows on which the rules are timed. They settle the order of the rules only, never a verdict.
+# Rows on which the rules are timed, and how often each is judged there. They settle the order of the rules only, never a verdict.
 SAMPLE = 1000
+REPEATS = 20
+
+# Marks that end a sentence or clause: Latin and Greek, Chinese and Japanese, Devanagari, Arabic and Urdu,
+# Ethiopic, Armenian, Burmese, Khmer and Tibetan. Thai and Lao write none.
+SENTENCE_MARKS = ".!?:;…。！？｡।॥؟۔።፧։՞၊။។།"
 
 # What makes a document fail, on its text and the counts of text_counts().
 RULES = {
@@ -19,7 +24,7 @@ RULES = {
     "repeated_lines": r"n_dup_lines > 0.4 * size(split(text, '\n'))",
     "capitals": "length(text) - length(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', '')) > 0.4 * word_chars",
     "exclamations": "length(text) - length(replace(text, '!', '')) > 0.5 * n_words",
-    "no_sentence": r"not text rlike '[.!?:;…。]'",
+    "no_sentence": rf"not text rlike '[{SENTENCE_MARKS}\\p{{IsThai}}\\p{{IsLao}}]'",
 }
 
 
@@ -59,16 +64,25 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> list[str]:
-    """Rule names by documents rejected per second on a sample, highest first."""
-    some = stored(docs.limit(sample), "rule-sample")
-    worth = {}
-    for name, fails in rules.items():
+    """Rule names by documents rejected per second on a sample, highest first.
+
+    A rule's time is what it adds to a job that only reads the texts. Each
+    document is judged ``REPEATS`` times, so that this outweighs the noise.
+    """
+    some = stored(docs.limit(sample), "rule-sample").withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def judge(fails: str) -> tuple[int, float]:
         seconds = []
-        for _ in range(2):
+        for _ in range(3):
             began = time.perf_counter()
             rejected = some.agg(F.count_if(F.expr(fails))).first()[0]
             seconds.append(time.perf_counter() - began)
-        worth[name] = rejected / min(seconds)
+        return rejected, min(seconds)
+
+    _, reading = judge("text is null")
+    found = {name: judge(fails) for name, fails in rules.items()}
+    # No rule is taken as faster than a thousandth of a second.
+    worth = {name: rejected / max(seconds - reading, 0.001) for name, (rejected, seconds) in found.items()}
     return sorted(rules, key=worth.get, reverse=True)
 
 

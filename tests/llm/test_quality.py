@@ -38,3 +38,17 @@ def test_junk_is_rejected_and_prose_kept(spark):
     texts = [prose, prose.upper(), prose.replace(" ", "$$$ "), prose.replace(" ", "!! "), "\n".join(["Same line again."] * 20)]
     got = apply_rules(text_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))).collect()
     assert [r.rejected_by for r in sorted(got)] == [None, "capitals", "symbols", "exclamations", "repeated_lines"]
+
+
+def test_prose_of_other_scripts_is_kept(spark):
+    # Made-up sentences, each repeated.
+    hindi, urdu, thai, none = "नदी के पास एक गाँव है। ", "دریا کے پاس گاؤں ہے۔ ", "มี หมู่บ้าน อยู่ ใกล้ แม่น้ำ ", "list of words without any end "
+    docs = spark.createDataFrame(list(enumerate(text * 9 for text in (hindi, urdu, thai, none))), "doc_id int, text string")
+    got = apply_rules(text_counts(docs), {"no_sentence": RULES["no_sentence"]}).collect()
+    assert [r.rejected_by for r in sorted(got)] == [None, None, None, "no_sentence"]
+
+
+def test_of_rules_that_reject_alike_the_cheaper_goes_first(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "repeat('some words ', 200) as text")
+    dear = "length(" + "sha2(" * 20 + "text" + ", 512)" * 20 + ") > 0"
+    assert order_rules(docs, {"never": "text is null", "dear": dear, "cheap": "length(text) > 0"}) == ["cheap", "dear", "never"]

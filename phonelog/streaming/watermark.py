@@ -101,8 +101,14 @@ def watermarked_day_counts(lines: DataFrame) -> DataFrame:
 
 
 def _merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Add a batch's totals to the state; what comes for a final date counts as dropped."""
     if previous is None:
         return batch
+    closed = previous.where("final").select("day", F.lit(True).alias("closed"))
+    late = F.when(F.col("closed"), F.col("cnt")).otherwise(0)
+    batch = batch.join(closed, "day", "left").select(
+        "day", (F.col("cnt") - late).alias("cnt"), (F.col("n_dropped") + late).alias("n_dropped")
+    )
     both = previous.select("day", "cnt", "n_dropped").unionByName(batch)
     return both.groupBy("day").agg(
         F.sum("cnt").cast("bigint").alias("cnt"), F.sum("n_dropped").cast("bigint").alias("n_dropped")
@@ -116,8 +122,10 @@ def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
     final) plus the greatest record time of every arrival step seen so far,
     one row per step, kept in the snapshot's ``_steps`` folder. Steps are
     kept rather than one running maximum, so files of one step that land in
-    two batches still share one watermark. A batch whose snapshot exists is
-    skipped.
+    two batches still share one watermark. A date is final once the steps
+    before the last one close it, and its count then never changes: a file
+    older than those already seen can only add to what is dropped. A batch
+    whose snapshot exists is skipped.
     """
     spark = batch.sparkSession
     target = f"{out.rstrip('/')}/batch={batch_id:012d}"
@@ -137,7 +145,9 @@ def update_state(batch: DataFrame, batch_id: int, out: str) -> None:
                 earlier.unionByName(steps).select("file_mtime", F.col("step_max").alias("ts"))
             )
         steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
-        newest = steps.agg(F.max("step_max")).first()[0]
+        # More files of the last step may come in the next batch, under the watermark of the steps before.
+        last_step = steps.agg(F.max("file_mtime").alias("last_step"))
+        newest = steps.join(F.broadcast(last_step), F.col("file_mtime") < F.col("last_step")).agg(F.max("step_max")).first()[0]
         state = _merge(previous, day_totals(classify_timed(timed, steps)))
         _publish_state(state, steps, newest, out, target)
         steps.unpersist()

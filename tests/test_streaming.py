@@ -12,7 +12,7 @@ from phonelog.sources import history as store
 from phonelog.streaming.counts import compact_counts, current_counts, start_count_stream
 from phonelog.streaming.load import load_batch, start_load_stream
 from phonelog.streaming.logs import read_latest
-from phonelog.streaming.watermark import start_watermarked_stream, watermarked_day_counts
+from phonelog.streaming.watermark import start_watermarked_stream, update_state, watermarked_day_counts
 from tests.test_jobs import FIXTURE_LINES, write_log
 
 T = dt.datetime
@@ -188,3 +188,16 @@ def test_count_stream_restarts_after_a_stop_before_the_commit(spark, workdir):
         os.remove(os.path.join(commits, name))
     _run(start_count_stream(spark, root, out, checkpoint, available_now=True))
     assert [(r.key, r.cnt) for r in current_counts(spark, out).collect()] == [("A", 2)]
+
+
+def test_final_counts_never_change(spark, workdir):
+    out = os.path.join(workdir, "state")
+    seen = []
+    # (arrival, record date): the second arrival step spans two batches, and the last file comes out of order.
+    batches = [[(1, 5), (3, 20)], [(3, 5)], [(4, 21)], [(2, 5)]]
+    for number, batch in enumerate(batches):
+        rows = [("a", dt.datetime(2025, 4, step), f"0\tA\t2025-03-{day:02} 00:00:00") for step, day in batch]
+        update_state(spark.createDataFrame(rows, "src_file string, file_mtime timestamp_ntz, line string"), number, out)
+        row = read_latest(spark, out).where("day = '2025-03-05'").first()
+        seen.append((row.cnt, row.n_dropped, row.final))
+    assert seen == [(1, 0, False), (2, 0, False), (2, 0, True), (2, 1, True)]

@@ -25,7 +25,7 @@ from phonelog.streaming.logs import stream_log_lines
 
 
 def with_same_step(rows: DataFrame, table: str, first: datetime | None) -> DataFrame:
-    """The rows of a batch, settled with cells that earlier batches loaded from files of the same time.
+    """The rows of a batch, with the cells they meet that earlier batches loaded from files of the same time.
 
     ``first`` is the oldest file time of the batch. Files arrive in order, so
     only a step that two batches share can have cells of that time or later.
@@ -33,8 +33,10 @@ def with_same_step(rows: DataFrame, table: str, first: datetime | None) -> DataF
     if first is None:
         return rows
     earlier = store.cells_arrived_since(rows.sparkSession, table, first)
+    if earlier.isEmpty():
+        return rows
     same = earlier.join(rows.where("record is null").select(*h.IDENTITY), h.IDENTITY, "left_semi")
-    return h.merge_load_rows(rows.unionByName(same, allowMissingColumns=True))
+    return rows.unionByName(same, allowMissingColumns=True)
 
 
 def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag: str) -> None:

@@ -11,8 +11,7 @@ The same per-step rule serves a whole table at once (:func:`watermarked_day_coun
 and a stream, where every micro-batch continues from the state of the last
 one (:func:`start_watermarked_stream`). The watermark of each step comes
 from a running maximum over the steps' greatest record times (one row per
-step), joined back to the records after a size check; the per-date state is
-one row per date.
+step), which is sent to the records; the per-date state is one row per date.
 """
 
 from __future__ import annotations
@@ -76,7 +75,8 @@ def classify_timed(timed: DataFrame, steps: DataFrame | None = None) -> DataFram
     """
     marks = step_watermarks(steps if steps is not None else step_maxima(timed))
     day_end = F.to_timestamp_ntz(F.date_add(F.to_date("ts"), 1))
-    return timed.join(marks, "file_mtime").select(
+    # There are fewer steps than files. Left to choose, Spark may send round the records instead.
+    return timed.join(F.broadcast(marks), "file_mtime").select(
         F.to_date("ts").alias("day"),
         F.coalesce(day_end <= F.col("watermark"), F.lit(False)).alias("dropped"),
     )

@@ -12,8 +12,9 @@ from phonelog.sources import history as store
 from phonelog.streaming.counts import compact_counts, current_counts, start_count_stream
 from phonelog.streaming.load import load_batch, start_load_stream
 from phonelog.streaming.logs import read_latest
-from phonelog.streaming.watermark import start_watermarked_stream, update_state, watermarked_day_counts
+from phonelog.streaming.watermark import classify_timed, start_watermarked_stream, update_state, watermarked_day_counts
 from tests.test_jobs import FIXTURE_LINES, write_log
+from tests.test_plans import plan_text
 
 T = dt.datetime
 
@@ -201,3 +202,10 @@ def test_final_counts_never_change(spark, workdir):
         row = read_latest(spark, out).where("day = '2025-03-05'").first()
         seen.append((row.cnt, row.n_dropped, row.final))
     assert seen == [(1, 0, False), (2, 0, False), (2, 0, True), (2, 1, True)]
+
+
+def test_the_watermarks_go_to_the_records_and_not_the_other_way(spark):
+    timed = spark.sql("select timestamp_ntz'2025-03-02 00:00:00' file_mtime, timestamp_ntz'2025-03-01 00:00:00' ts from range(3)")
+    plan = plan_text(classify_timed(timed.cache()), "simple")
+    timed.unpersist()
+    assert "BuildRight" in next(line for line in plan.splitlines() if "Join" in line)

@@ -209,3 +209,24 @@ def test_the_watermarks_go_to_the_records_and_not_the_other_way(spark):
     plan = plan_text(classify_timed(timed.cache()), "simple")
     timed.unpersist()
     assert "BuildRight" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_count_state_has_no_more_partitions_than_cores(spark, workdir):
+    root, out, checkpoint = (os.path.join(workdir, name) for name in ("logs", "counts", "checkpoint"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    try:
+        for number, (tag, state_partitions) in enumerate([("default", None), ("chosen", 3), ("chosen", 5)]):
+            _arrive(root, "2016-08-19", f"{number}.log", FIXTURE_LINES, T(2016, 8, 20, number))
+            places = (f"{out}-{tag}", f"{checkpoint}-{tag}")
+            _run(start_count_stream(spark, root, *places, available_now=True, state_partitions=state_partitions))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = {
+        tag: sum(name.isdigit() for name in os.listdir(f"{checkpoint}-{tag}/state/0")) for tag in ("default", "chosen")
+    }
+    assert partitions == {"default": cores, "chosen": 3}
+    want = {r.key: r.cnt for r in jobs.tel_report(spark, root + "/*").collect()}
+    assert {r.key: r.cnt for r in current_counts(spark, f"{out}-chosen").collect()} == want

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,9 +45,13 @@ def load_batch(batch: DataFrame, batch_id: int, table: str, zone: str, query_tag
     spark = batch.sparkSession
     if store.batch_applied(spark, table, query_tag, batch_id):
         return
-    first = batch.agg(F.min("file_mtime")).first()[0]
-    rows = with_same_step(judged_rows(batch, zone), table, first)
-    publish_load(rows, table, source=(query_tag, batch_id))
+    # The rows are read for their times, for the ranges of keys and to be stored: read and parse the files once.
+    judged = judged_rows(batch, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = judged.agg(F.min("arrived")).first()[0]
+        publish_load(with_same_step(judged, table, first), table, source=(query_tag, batch_id))
+    finally:
+        judged.unpersist()
 
 
 def start_load_stream(

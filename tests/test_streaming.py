@@ -230,3 +230,21 @@ def test_count_state_has_no_more_partitions_than_cores(spark, workdir):
     assert partitions == {"default": cores, "chosen": 3}
     want = {r.key: r.cnt for r in jobs.tel_report(spark, root + "/*").collect()}
     assert {r.key: r.cnt for r in current_counts(spark, f"{out}-chosen").collect()} == want
+
+
+def test_a_load_batch_reads_its_files_once(spark, workdir):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", T(2025, 4, 1), f"{i}\tA\t2025-03-01 00:00:{i:02}") for i in range(40)]
+    schema = "src_file string, file_mtime timestamp_ntz, line string"
+    lines = spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+    table = os.path.join(workdir, "history")
+    store.create_table(spark, table)
+    load_batch(lines, 0, table, "UTC", "stream")
+    assert store.scan_history(spark, table).count() == len(rows)
+    assert n_read.value == len(rows)

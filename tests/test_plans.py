@@ -109,3 +109,20 @@ def test_filters_on_parsed_times_do_not_parse_again(spark, tables):
     for line in filters:
         assert "regexp_extract" not in line
         assert "split(" not in line
+
+
+def test_replayed_lines_stay_where_they_are_until_they_are_sorted(spark, workdir, monkeypatch):
+    from phonelog.plans import jobs
+
+    staged, stage_loads = [], jobs.store.stage_loads
+    monkeypatch.setattr(jobs.store, "stage_loads", lambda rows, table: staged.append(rows) or stage_loads(rows, table))
+    lines = spark.createDataFrame([("logs/d1/a", "1\tA\t2025-03-01 00:00:00")], "src_file string, line string")
+    runs = spark.createDataFrame([(1, 1, "logs/d?", "published")], "run_id long, attempt int, input_paths string, outcome string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert jobs.replay_load_runs(spark, runs, lines, os.path.join(workdir, "history")) == [1]
+        joins = [line for line in plan_text(staged[0], "simple").splitlines() if "Join" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [dir" in joins[0]

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Where a text can be cut without changing its ids: before white space, and
@@ -22,7 +24,7 @@ _PIECE = re.compile(rf"{_SPACE}*+(?:{_WORD}|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
 _FIRST_WORD = re.compile(_WORD)
 # Characters of texts that are searched for new words at once, and words encoded in one call.
 _CHARACTERS = 1 << 22
-_TOGETHER = 5000
+_TOGETHER = 100
 
 
 def tokenizer_json(spark: SparkSession, path: str) -> str:
@@ -40,7 +42,7 @@ class WordEncoder(dict):
     text the ids of its words in turn, so a word is encoded when it is first
     met and looked up from then on. A text that spells out a token added to
     the vocabulary, such as an end mark, is encoded whole. Once more than
-    ``limit`` words are known, all are forgotten; frequent ones soon come back.
+    ``limit`` words are known, those that the texts at hand lack are forgotten.
 
     A key is what stands between two spaces, and its ids include the space
     before it. Pieces without a space before them are kept apart.
@@ -76,7 +78,7 @@ class WordEncoder(dict):
         self[word] = packed
         return packed
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words together, which takes half the time of one by one."""
         found = {match[0] for match in map(_FIRST_WORD.match, (word for word in words if word not in self)) if match}
         new = [word for word in found if word not in self]
@@ -89,17 +91,6 @@ class WordEncoder(dict):
             if len(ends) == len(some) + 1:
                 self.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(some, ends, ends[1:]))
 
-    def _encode(self, text: str, words: list[str]) -> bytes:
-        if any(token in text for token in self.added):
-            return self._ids(text)
-        try:
-            if words[0] and not words[0][-1].isspace():
-                return b"".join([*map(self._piece, _PIECE.findall(words[0])), *map(self.__getitem__, words[1:])])
-        except KeyError:
-            pass
-        # White space in a row is one piece, which the spaces can't cut.
-        return b"".join(map(self._piece, _PIECE.findall(text)))
-
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
         some, size = [], 0
@@ -109,15 +100,39 @@ class WordEncoder(dict):
             if size > _CHARACTERS:
                 yield from self._encode_some(some)
                 some, size = [], 0
-        yield from self._encode_some(some)
+        if some:
+            yield from self._encode_some(some)
+
+    def _forget(self, but: list[str]) -> None:
+        if len(self.unspaced) > self.limit:
+            self.unspaced.clear()
+        if len(self) > self.limit:
+            kept = {word: self[word] for word in but if word in self}
+            self.clear()
+            self.update(kept)
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        for known in (self, self.unspaced):
-            if len(known) > self.limit:
-                known.clear()
-        split = [text.split(" ") for text in texts]
-        self._learn(set().union(*split))
-        return map(self._encode, texts, split)
+        """Looks up each different word once; Arrow puts the ids in the places of the words."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        different = words.dictionary.to_pylist()
+        self._forget(different)
+        self._learn(different)
+        ids = [self[word] if word and not word[-1].isspace() else None for word in different]
+        found = pa.array(ids, pa.large_binary()).take(words.indices)
+        # White space in a row is one piece, which the spaces can't cut.
+        in_a_row = np.logical_or.reduceat(found.is_null().to_numpy(zero_copy_only=False), starts[:-1])
+        _, ends, packed = found.buffers()
+        ends = np.frombuffer(ends, np.int64)
+        # No space stands before the first word.
+        for text, whole, start, end in zip(texts, in_a_row, ends[starts[:-1] + 1].tolist(), ends[starts[1:]].tolist()):
+            if any(token in text for token in self.added):
+                yield self._ids(text)
+            elif whole:
+                yield b"".join(map(self._piece, _PIECE.findall(text)))
+            else:
+                first = map(self._piece, _PIECE.findall(text.partition(" ")[0]))
+                yield b"".join([*first, packed[start:end]])
 
 
 @lru_cache(maxsize=1)

@@ -35,6 +35,15 @@ def test_words_looked_up_equal_whole_texts(name):
         assert packed == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_words_at_hand_are_not_forgotten():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), limit=2)
+    list(encoder.encode(["one two three four"]))
+    known = encoder["two"]
+    list(encoder.encode(["five two"]))
+    assert encoder["two"] is known and "three" not in encoder
+
+
 @pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], list(range(70)), [70_000, 1, 70_000]])
 def test_wavelet_matrix(ids):
     ids = np.array(ids, np.uint32)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -14,16 +12,26 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Where a text can be cut without changing its ids: before white space, and
-# after letters if ASCII punctuation follows. A word then has one entry,
-# whatever mark stands behind it. Not after a capital I with a dot: its small
-# form ends with a mark that joins the punctuation. White space is that of
-# Unicode, which leaves out four control characters that Python adds.
-_SPACE = r"[^\S\x1c-\x1f]"
-_WORD = rf"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)"
-_PIECE = re.compile(rf"{_SPACE}*+(?:{_WORD}|(?:\S|[\x1c-\x1f])++)|{_SPACE}++")
-_FIRST_WORD = re.compile(_WORD)
-# Characters of texts that are searched for new words at once, and words encoded in one call.
-_CHARACTERS = 1 << 22
+# between a Latin letter and ASCII punctuation. A word then has one entry,
+# whatever mark stands behind it. The places are found in the UTF-8 bytes of
+# many texts at once, by the kinds of two bytes in a row.
+_OTHER, _SPACE, _MARK, _LETTER, _WIDE = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[[*b"\t\n\v\f\r "]] = _SPACE
+_KINDS[[*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = _MARK
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = _LETTER
+_KINDS[128:] = _WIDE
+# Behind a character of several bytes (2), it depends on the character.
+_PAIRS = np.zeros((5, 5), np.uint8)
+_PAIRS[[_OTHER, _MARK, _LETTER], _SPACE] = _PAIRS[_LETTER, _MARK] = 1
+_PAIRS[_WIDE, [_SPACE, _MARK]] = 2
+_utf8 = lambda characters: [int.from_bytes(c.encode(), "big") for c in characters]
+_WIDE_SPACES = _utf8("\x85\xa0"), _utf8("\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B))))
+_FIRST_LETTER, _LAST_LETTER = _utf8("\u00c0\u024f")
+# The small form of a capital I with a dot ends with a mark that joins the punctuation.
+_NO_LETTERS = _utf8("\u00d7\u00f7\u0130")
+# Bytes of texts that are searched for new words at once, and words encoded in one call.
+_BYTES = 1 << 23
 _TOGETHER = 100
 
 
@@ -35,104 +43,99 @@ def tokenizer_json(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-class WordEncoder(dict):
+def _cuts(text: np.ndarray) -> np.ndarray:
+    """For every byte of a UTF-8 text, whether a piece starts there."""
+    kinds = _KINDS[text]
+    pairs = _PAIRS.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]
+    cuts = np.concatenate([[True], pairs == 1])
+    at = np.flatnonzero(pairs == 2) + 1
+    two = text[at - 2].astype(np.int32) << 8 | text[at - 1]
+    three = text[np.maximum(at - 3, 0)].astype(np.int32) << 16 | two
+    letter = (two >= _FIRST_LETTER) & (two <= _LAST_LETTER) & ~np.isin(two, _NO_LETTERS)
+    space = np.isin(two, _WIDE_SPACES[0]) | np.isin(three, _WIDE_SPACES[1])
+    cuts[at] = np.where(kinds[at] == _SPACE, ~space, letter)
+    return cuts
+
+
+class WordEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
     Tokenizers that split a text into words before they merge letters give a
     text the ids of its words in turn, so a word is encoded when it is first
     met and looked up from then on. A text that spells out a token added to
     the vocabulary, such as an end mark, is encoded whole. Once more than
-    ``limit`` words are known, those that the texts at hand lack are forgotten.
+    ``limit`` pieces are known, those that the texts at hand lack are forgotten.
 
-    A key is what stands between two spaces, and its ids include the space
-    before it. Pieces without a space before them are kept apart.
+    A piece includes the white space before it. ``encoder[word]`` gives the
+    ids of a known word behind a space.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
-        self.unspaced: dict[str, bytes] = {}
-
-    def _ids(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _piece(self, piece: str) -> bytes:
-        if piece[0] == " " and not piece[-1].isspace():
-            return self[piece[1:]]
-        packed = self.unspaced.get(piece)
-        if packed is None:
-            packed = self.unspaced[piece] = self._ids(piece)
-        return packed
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise KeyError(word)
-        pieces = _PIECE.findall(f" {word}")
-        packed = self._ids(pieces[0]) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
-        self[word] = packed
-        return packed
-
-    def _learn(self, words: list[str]) -> None:
+        self.known: dict[str, bytes] = {}
+
+    def __contains__(self, word: str) -> bool:
+        return f" {word}" in self.known
+
+    def __getitem__(self, word: str) -> bytes:
+        return self.known[f" {word}"]
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, new: list[str]) -> None:
         """Encode new words together, which takes half the time of one by one."""
-        found = {match[0] for match in map(_FIRST_WORD.match, (word for word in words if word not in self)) if match}
-        new = [word for word in found if word not in self]
-        for start in range(0, len(new), _TOGETHER):
-            some = new[start : start + _TOGETHER]
-            encoding = self.tokenizer.encode_batch([" " + " ".join(some)], add_special_tokens=False)[0]
+        words = [piece for piece in new if piece[0] == " " and piece[1:].isalpha()]
+        for start in range(0, len(words), _TOGETHER):
+            some = words[start : start + _TOGETHER]
+            encoding = self.tokenizer.encode_batch(["".join(some)], add_special_tokens=False)[0]
             ids, of = np.array(encoding.ids, "<u4").tobytes(), np.array(encoding.word_ids)
-            ends = [0, *(np.flatnonzero(of[1:] != of[:-1]) + 1).tolist(), len(of)]
+            ends = [0, *(4 * np.flatnonzero(of[1:] != of[:-1]) + 4).tolist(), len(ids)]
             # A tokenizer that takes some of them apart gets them one by one.
             if len(ends) == len(some) + 1:
-                self.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(some, ends, ends[1:]))
+                self.known.update((word, ids[a:b]) for word, a, b in zip(some, ends, ends[1:]))
+        self.known.update((piece, self._ids(piece)) for piece in new if piece not in self.known)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None] | pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        some, size = [], 0
-        for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size > _CHARACTERS:
-                yield from self._encode_some(some)
-                some, size = [], 0
-        if some:
-            yield from self._encode_some(some)
-
-    def _forget(self, but: list[str]) -> None:
-        if len(self.unspaced) > self.limit:
-            self.unspaced.clear()
-        if len(self) > self.limit:
-            kept = {word: self[word] for word in but if word in self}
-            self.clear()
-            self.update(kept)
-
-    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        """Looks up each different word once; Arrow puts the ids in the places of the words."""
-        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        different = words.dictionary.to_pylist()
-        self._forget(different)
-        self._learn(different)
-        ids = [self[word] if word and not word[-1].isspace() else None for word in different]
-        found = pa.array(ids, pa.large_binary()).take(words.indices)
-        # White space in a row is one piece, which the spaces can't cut.
-        in_a_row = np.logical_or.reduceat(found.is_null().to_numpy(zero_copy_only=False), starts[:-1])
-        _, ends, packed = found.buffers()
-        ends = np.frombuffer(ends, np.int64)
-        # No space stands before the first word.
-        for text, whole, start, end in zip(texts, in_a_row, ends[starts[:-1] + 1].tolist(), ends[starts[1:]].tolist()):
-            if any(token in text for token in self.added):
-                yield self._ids(text)
-            elif whole:
-                yield b"".join(map(self._piece, _PIECE.findall(text)))
-            else:
-                first = map(self._piece, _PIECE.findall(text.partition(" ")[0]))
-                yield b"".join([*first, packed[start:end]])
+        texts = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        texts, start = pc.fill_null(texts, ""), 0
+        while start < len(texts):
+            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _BYTES, "right")) - 1)
+            yield from self._encode_some(texts.slice(start, stop - start), offsets[start : stop + 1])
+            start = stop
+
+    def _encode_some(self, texts: pa.Array, offsets: np.ndarray) -> Iterator[bytes]:
+        """Looks up each different piece once; Arrow puts the ids in the places of the pieces."""
+        ends = offsets[1:] - offsets[0]
+        if not ends[-1]:
+            yield from [b""] * len(texts)
+            return
+        joined = texts.buffers()[2].slice(int(offsets[0]), int(ends[-1]))
+        cuts = np.append(_cuts(np.frombuffer(joined, np.uint8)), True)
+        cuts[ends] = True
+        places = np.flatnonzero(cuts)
+        pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), joined).dictionary_encode()
+        # Much faster than to_pylist().
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > self.limit:
+            self.known = {piece: self.known[piece] for piece in different if piece in self.known}
+        self._learn([piece for piece in different if piece not in self.known])
+        found = pa.array([self.known[piece] for piece in different], pa.large_binary()).take(pieces.indices)
+        _, places_of_ids, packed = found.buffers()
+        ends = np.frombuffer(places_of_ids, np.int64)[np.searchsorted(places, ends)].tolist()
+        packed = packed.to_pybytes()
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        for at, (start, end) in enumerate(zip([0, *ends], ends)):
+            yield self._ids(texts[at].as_py()) if whole[at] else packed[start:end]
 
 
 @lru_cache(maxsize=1)

@@ -92,8 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
         first = TaskContext.get().partitionId() << 32
         ready: list[list] = []
         for batch in batches:
-            texts = (text.as_py() for text in batch.column(1))
-            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ready += windows.add(doc_id, packed + end)
                 if len(ready) >= 1000:
                     yield _rows(ready, first)

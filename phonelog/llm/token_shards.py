@@ -160,8 +160,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, part = word_encoder(definition), TaskContext.get().partitionId()
         number, documents, ids, size = 0, [], [], 0
         for batch in batches:
-            texts = (text.as_py() for text in batch.column(1))
-            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+            for doc_id, packed in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids.append(packed + end)
                 documents.append([doc_id, len(ids[-1]) // 4])
                 size += documents[-1][1]

@@ -44,6 +44,21 @@ def test_words_at_hand_are_not_forgotten():
     assert encoder["two"] is known and "three" not in encoder
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_have_one_entry_whatever_mark_follows(name):
+    """On texts made up for the test, with wide letters, marks and spaces."""
+    path, _ = encoded(name, [], 0)
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    parts = ["One", " one", " na\u00efve", "\u00e9", "\u0130", "\u00d7", "\u03a3", "\u2019", "\u3000", "\u2003", "\x85", "\u4e2d", "\U0001f600", "\u0301", " ", "\n", ",", ".", "'s"]
+    pick = random.Random(7)
+    texts = [" one, one. one; one\none", None, *("".join(pick.choices(parts, k=12)) for _ in range(2000))]
+    plain = Tokenizer.from_file(path)
+    for text, packed in zip(texts, encoder.encode(texts), strict=True):
+        assert packed == np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes(), text
+    assert "one" in encoder and "one," not in encoder and "one\none" not in encoder
+
+
 @pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], list(range(70)), [70_000, 1, 70_000]])
 def test_wavelet_matrix(ids):
     ids = np.array(ids, np.uint32)
